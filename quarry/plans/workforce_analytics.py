@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import exact_mean, month_index, percent_of, status_is
 from quarry.operators.dedupe import distinct_by_key
+from quarry.operators.graph import reporting_chain, total_reports
 from quarry.operators.stats import approx_quantiles
 from quarry.sources.tables import read_table
 
@@ -265,3 +266,11 @@ def run_promotion_readiness_by_department(spark: SparkSession, tables: str) -> D
 def run_activity_after_exit(spark: SparkSession, tables: str) -> DataFrame:
     return activity_after_exit(_t(spark, tables, "hr_employees"), _t(spark, tables, "hr_performance_reviews"),
                                _t(spark, tables, "hr_employee_training"))
+
+
+def run_reporting_chain(spark: SparkSession, tables: str) -> DataFrame:
+    return reporting_chain(spark, _t(spark, tables, "hr_employees"))
+
+
+def run_total_reports(spark: SparkSession, tables: str) -> DataFrame:
+    return total_reports(spark, _t(spark, tables, "hr_employees"))
