@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame
 
 
 def distinct_by_key(df: DataFrame, key: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per key value, for tables whose rows equal in the key are copies.
+    """Distinct rows of the projection ``key + columns``, hash-partitioned on ``key``.
 
-    ``columns`` projects before the shuffle so only needed columns move.
+    For tables whose rows equal in the key are copies this is one row per key.
+    The shuffle on the key alone satisfies the distinct aggregation (which
+    groups on a superset of it), keeps a plain ``HashAggregate`` even for text
+    columns, and leaves the rows partitioned for a later join or window on the
+    key. ``columns`` projects before the shuffle so only needed columns move.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if columns is not None:
-        wanted = list(dict.fromkeys(keys + list(columns)))
-        df = df.select(*wanted)
-    return df.dropDuplicates(keys)
+    wanted = list(dict.fromkeys(keys + list(columns if columns is not None else df.columns)))
+    return df.select(*wanted).repartition(*keys).distinct()
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
