@@ -28,6 +28,15 @@ def distinct_by_key(df: DataFrame, key: str | Sequence[str], columns: Sequence[s
     return df.select(*wanted).repartition(*keys).distinct()
 
 
+def distinct_rows_by(df: DataFrame, key: str) -> DataFrame:
+    """Distinct whole rows after one shuffle on ``key``.
+
+    The distinct groups on every column, a superset of ``key``, so the key
+    shuffle satisfies it and also serves a following join on the key.
+    """
+    return df.repartition(key).distinct()
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows, optionally after projecting ``columns`` (distinct over the projection)."""
     if columns is not None:

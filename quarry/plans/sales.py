@@ -35,6 +35,7 @@ from quarry.functions import (
     percent_ratio,
     truncated_mean,
 )
+from quarry.operators.dedupe import distinct_rows_by
 from quarry.operators.joins import completed_lines, completed_orders
 from quarry.sources.tables import read_table
 
@@ -166,7 +167,8 @@ def customer_lifetime_value(customers: DataFrame, orders: DataFrame, as_of: dt.d
     Orders are aggregated per customer before the join, so a guest account that
     holds a large share of orders is one row on the join's build side.
     """
-    cust = customers.select("customer_id", "first_name", "last_name", "registration_date").dropDuplicates()
+    cust = distinct_rows_by(customers.select("customer_id", "first_name", "last_name", "registration_date"),
+                            "customer_id")
     per = _orders_per_customer(orders)
     joined = cust.join(per, "customer_id", "left")
     total = F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint")
@@ -272,7 +274,7 @@ def geographic_sales(customers: DataFrame, orders: DataFrame) -> DataFrame:
     (state, country, customer_id) instead of a distinct aggregate, which avoids
     the row expansion of ``countDistinct`` next to plain sums.
     """
-    cust = customers.dropDuplicates().select("customer_id", "state", "country")
+    cust = distinct_rows_by(customers, "customer_id").select("customer_id", "state", "country")
     per = _orders_per_customer(orders)
     joined = cust.join(per, "customer_id")
     per_buyer = joined.groupBy("state", "country", "customer_id").agg(

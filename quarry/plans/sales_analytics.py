@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import days_between, exact_mean, month_index, month_key, status_norm
-from quarry.operators.dedupe import distinct_by_key
+from quarry.functions.keys import date_id_key, key_id
+from quarry.operators.dedupe import distinct_by_key, distinct_rows_by
 from quarry.operators.joins import completed_lines, completed_orders
 from quarry.plans.sales import REPORT_DATE, _product_line_totals
 from quarry.sources.tables import read_table
@@ -41,8 +42,8 @@ def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
     """
     done = completed_orders(orders, ["customer_id", "order_date", "total_amount"]).filter(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    firsts = done.groupBy("customer_id").agg(F.min(F.struct("order_date", "order_id")).alias("f")).select(
-        F.col("f.order_id").alias("order_id"), F.lit(True).alias("is_first"))
+    firsts = done.groupBy("customer_id").agg(F.min(date_id_key("order_date", "order_id")).alias("f")).select(
+        key_id("f").alias("order_id"), F.lit(True).alias("is_first"))
     flagged = done.join(firsts, "order_id", "left")
     first = F.col("is_first").isNotNull()
     out = flagged.groupBy(month_key("order_date").alias("month")).agg(
@@ -92,7 +93,7 @@ def monthly_country_revenue(orders: DataFrame, customers: DataFrame) -> DataFram
         F.col("customer_id").isNotNull())
     per = done.groupBy("customer_id", month_key("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_r"))
-    cust = customers.dropDuplicates().select("customer_id", "country")
+    cust = distinct_rows_by(customers, "customer_id").select("customer_id", "country")
     joined = per.join(cust, "customer_id")
     by_buyer = joined.groupBy("month", "country", "customer_id").agg(
         F.sum("_n").alias("_n"), F.sum("_r").alias("_r"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import exact_mean, month_index, percent_of, status_is
+from quarry.functions.keys import date_score_key, key_score
 from quarry.operators.dedupe import distinct_by_key
 from quarry.operators.graph import reporting_chain, total_reports
 from quarry.operators.stats import approx_quantiles
@@ -168,7 +169,7 @@ def employee_profile(employees: DataFrame, reviews: DataFrame, training: DataFra
     rev = _reviews(reviews, "employee_id", "review_date", "performance_score").groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.max("review_date").alias("latest_review_date"),
-        F.max(F.struct("review_date", "performance_score")).alias("_latest"),
+        F.max(date_score_key("review_date", "performance_score")).alias("_latest"),
         F.sum("performance_score").alias("_s"), F.count("performance_score").alias("_n"))
     att = _attempts(training, "employee_id", "passed", "completion_date").groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("passed")).alias("passes"),
@@ -178,7 +179,7 @@ def employee_profile(employees: DataFrame, reviews: DataFrame, training: DataFra
         "employee_id",
         F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count"),
         "latest_review_date",
-        F.col("_latest.performance_score").alias("latest_score"),
+        key_score("_latest").alias("latest_score"),
         exact_mean("_s", "_n", 6).alias("mean_score"),
         F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
         F.coalesce("passes", F.lit(0)).cast("bigint").alias("passes"),

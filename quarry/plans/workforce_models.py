@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import status_is, to_date_lit
+from quarry.functions.keys import date_score_key, key_score
 from quarry.operators.dedupe import distinct_by_key
 from quarry.operators.models import fit_and_score
 from quarry.sources.tables import read_table
@@ -28,7 +29,7 @@ def _review_features(reviews: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("review_count"),
         F.avg(F.col("performance_score").cast("double")).alias("mean_score"),
         F.min(F.col("performance_score").cast("double")).alias("min_score"),
-        F.max(F.struct("review_date", "performance_score"))["performance_score"].cast("double").alias("last_score"),
+        key_score(F.max(date_score_key("review_date", "performance_score"))).cast("double").alias("last_score"),
         F.datediff(to_date_lit(as_of), F.max("review_date")).alias("days_since_review"),
         F.datediff(F.max("review_date"), F.min("review_date")).alias("review_span_days"),
         F.avg(F.col("goals_met").cast("double")).alias("goals_met_share"),
