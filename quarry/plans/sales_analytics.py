@@ -14,7 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import days_between, exact_mean, month_index, month_key, status_norm
+from quarry.functions import (
+    days_between,
+    exact_mean,
+    month_index,
+    month_key,
+    percent_ratio,
+    status_norm,
+    to_date_lit,
+)
 from quarry.functions.keys import date_id_key, key_id
 from quarry.operators.dedupe import distinct_by_key, distinct_rows_by
 from quarry.operators.joins import completed_lines, completed_orders
@@ -290,6 +298,70 @@ def heavy_hitter_products(order_items: DataFrame, share: float = 0.01) -> DataFr
     return counts.filter(F.col("approx_lines") >= total * F.lit(share)).orderBy(F.desc("approx_lines"), "product_id")
 
 
+def category_margin_trend(products: DataFrame, order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Monthly profit margin per category as stored, with its change from the category's previous month.
+
+    The all-time category report hides margin erosion; this splits it by month.
+    Lines of completed orders are summed per (product, month) before meeting the
+    catalogue, so a staple product is one row per month on that join. Cost is
+    quantity x the product's cost and skips lines whose cost is NULL, as in the
+    all-time report. The previous margin is the category's last earlier month
+    with sales; the window runs over one row per category and month. Orders
+    without a date have no month and stay out.
+    """
+    lines = completed_lines(order_items, orders, order_columns=("order_date",)).filter(
+        F.col("order_date").isNotNull())
+    per = lines.groupBy("product_id", month_key("order_date").alias("month")).agg(
+        F.sum("quantity").alias("_units"), F.sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"))
+    by_cat = per.join(products.select("product_id", "category", "cost"), "product_id").groupBy(
+        "month", "category").agg(
+        F.sum("_units").cast("bigint").alias("units_sold"),
+        F.sum("_revenue").alias("_revenue"),
+        F.sum(F.col("_units") * F.col("cost")).alias("_cost"),
+    )
+    out = by_cat.select(
+        "month", "category", "units_sold",
+        F.col("_revenue").cast("decimal(20,2)").alias("revenue"),
+        F.col("_cost").cast("decimal(20,2)").alias("cost"),
+        (F.col("_revenue") - F.col("_cost")).cast("decimal(20,2)").alias("profit"),
+    ).withColumn("profit_margin", percent_ratio("profit", "revenue", 2))
+    w = Window.partitionBy("category").orderBy("month")
+    out = out.withColumn("previous_margin", F.lag("profit_margin").over(w))
+    return out.withColumn(
+        "margin_change", (F.col("profit_margin") - F.col("previous_margin")).cast("decimal(18,2)")
+    ).orderBy(F.asc_nulls_first("category"), "month")
+
+
+def customer_churn(orders: DataFrame, as_of: dt.date | str | None = REPORT_DATE, factor: int = 3) -> DataFrame:
+    """Customers whose time since their last completed order exceeds ``factor`` times their usual gap.
+
+    The usual gap is the mean number of days between consecutive completed
+    orders known on ``as_of``. Consecutive gaps telescope, so the mean is
+    (last date - first date) / (orders - 1): a plain aggregation with map-side
+    partial results and no per-customer window, so a guest account holding a
+    large share of all orders is combined before the shuffle like any other
+    key. A gap needs two orders on different days. The flag compares whole
+    days exactly: days since x (orders - 1) > factor x (last - first).
+    """
+    cutoff = to_date_lit(as_of)
+    done = completed_orders(orders, ["customer_id", "order_date"]).filter(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & (F.col("order_date") <= cutoff))
+    per = done.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+    )
+    span = F.datediff("last_order_date", "first_order_date")
+    since = F.datediff(cutoff, F.col("last_order_date"))
+    gaps = F.col("order_count") - 1
+    return per.filter(span > 0).select(
+        "customer_id", "order_count", "first_order_date", "last_order_date",
+        exact_mean(span, gaps, 2, total_type="decimal(20,0)").alias("mean_gap_days"),
+        since.alias("days_since_last_order"),
+        (since.cast("bigint") * gaps > F.lit(factor) * span.cast("bigint")).alias("churned"),
+    ).orderBy("customer_id")
+
+
 # -- jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -367,3 +439,12 @@ def run_order_value_quantiles_approx(spark: SparkSession, tables: str) -> DataFr
 
 def run_heavy_hitter_products_approx(spark: SparkSession, tables: str) -> DataFrame:
     return heavy_hitter_products(_t(spark, tables, "ec_order_items"))
+
+
+def run_category_margin_trend(spark: SparkSession, tables: str) -> DataFrame:
+    return category_margin_trend(_t(spark, tables, "ec_products"), _t(spark, tables, "ec_order_items"),
+                                 _t(spark, tables, "ec_orders"))
+
+
+def run_customer_churn(spark: SparkSession, tables: str) -> DataFrame:
+    return customer_churn(_t(spark, tables, "ec_orders"))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import exact_mean, month_index, percent_of, status_is
+from quarry.functions import exact_mean, full_name, ladder, month_index, percent_of, status_is
 from quarry.functions.keys import date_score_key, key_score
 from quarry.operators.dedupe import distinct_by_key
 from quarry.operators.graph import reporting_chain, total_reports
@@ -21,6 +21,10 @@ from quarry.sources.tables import read_table
 NOT_TERMINATED = dt.date(1900, 1, 1)
 """Placeholder termination date stored for staff who have not left."""
 
+SPAN_CLASSES = ((9, "Wide"), (4, "Balanced"))
+"""Span-of-control classes by direct reports, highest bound first; fewer than 4 is ``SPAN_DEFAULT``."""
+SPAN_DEFAULT = "Narrow"
+
 
 def _employees(employees: DataFrame, *columns: str) -> DataFrame:
     return distinct_by_key(employees, "employee_id", list(columns))
@@ -215,6 +219,41 @@ def activity_after_exit(employees: DataFrame, reviews: DataFrame, training: Data
     return out.filter((F.col("reviews_after") > 0) | (F.col("attempts_after") > 0)).orderBy("employee_id")
 
 
+def span_of_control(spark: SparkSession, employees: DataFrame, classes=SPAN_CLASSES,
+                    default: str = SPAN_DEFAULT) -> DataFrame:
+    """Per manager: direct and total reports beside the direct team's leavers and pay.
+
+    Compares wide and narrow teams. Direct reports are distinct employees whose
+    manager exists and is someone else, any status; total reports count
+    everyone below at any depth (pointer doubling in
+    ``operators.graph.total_reports``). Teams of 9 or more direct reports are
+    ``Wide``, 4 to 8 ``Balanced``, fewer ``Narrow``. Turnover is the percent of
+    direct reports who are terminated; pay is their mean known salary.
+    """
+    emp = _employees(employees, "manager_id", "status", "salary")
+    ids = emp.select(F.col("employee_id").alias("manager_id"))
+    team = emp.filter(F.col("manager_id") != F.col("employee_id")).join(ids, "manager_id", "left_semi")
+    per = team.groupBy("manager_id").agg(
+        F.count_if(status_is("status", "terminated")).alias("terminated_reports"),
+        F.sum("salary").alias("_pay"),
+        F.count("salary").alias("_paid"),
+    )
+    reports = total_reports(spark, employees).withColumnRenamed("employee_id", "manager_id")
+    mgr = _employees(employees, "first_name", "last_name", "job_title").withColumnRenamed("employee_id", "manager_id")
+    out = reports.join(per, "manager_id").join(mgr, "manager_id")
+    return out.select(
+        "manager_id",
+        full_name().alias("manager_name"),
+        "job_title",
+        "direct_reports",
+        "total_reports",
+        ladder("direct_reports", classes, default).alias("span_class"),
+        F.col("terminated_reports").cast("bigint").alias("terminated_reports"),
+        percent_of("terminated_reports", "direct_reports", 2).alias("turnover_rate"),
+        exact_mean("_pay", "_paid", 2).alias("avg_report_salary"),
+    ).orderBy(F.desc("direct_reports"), "manager_id")
+
+
 # -- jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -275,3 +314,7 @@ def run_reporting_chain(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_total_reports(spark: SparkSession, tables: str) -> DataFrame:
     return total_reports(spark, _t(spark, tables, "hr_employees"))
+
+
+def run_span_of_control(spark: SparkSession, tables: str) -> DataFrame:
+    return span_of_control(spark, _t(spark, tables, "hr_employees"))
