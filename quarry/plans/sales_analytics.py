@@ -19,6 +19,7 @@ from quarry.functions import (
     exact_mean,
     month_index,
     month_key,
+    percent_of,
     percent_ratio,
     status_norm,
     to_date_lit,
@@ -362,6 +363,37 @@ def customer_churn(orders: DataFrame, as_of: dt.date | str | None = REPORT_DATE,
     ).orderBy("customer_id")
 
 
+def category_return_rate(products: DataFrame, order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Share of sold units and line revenue per category that came back in returned orders.
+
+    Sold means lines of orders whose status is ``completed`` or ``returned``
+    (ignoring case and trailing spaces); returned orders were sold first. Lines
+    are summed per (product, returned) before meeting the catalogue, so a
+    staple product is two rows on that join. Returned amounts with no returned
+    line are 0. Rates are percents at 2 dp, NULL when nothing was sold.
+    """
+    o = distinct_by_key(orders, "order_id", ["status"]).select(
+        "order_id", status_norm("status").alias("_s")).filter(F.col("_s").isin("completed", "returned"))
+    lines = order_items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price").join(
+        o, "order_id").dropDuplicates(["order_id", "order_item_id"])
+    per = lines.groupBy("product_id", (F.col("_s") == "returned").alias("_returned")).agg(
+        F.sum("quantity").alias("_units"), F.sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"))
+    joined = per.join(products.select("product_id", "category"), "product_id")
+    returned = F.col("_returned")
+    by_cat = joined.groupBy("category").agg(
+        F.sum("_units").cast("bigint").alias("gross_units"),
+        F.coalesce(F.sum(F.when(returned, F.col("_units"))), F.lit(0)).cast("bigint").alias("returned_units"),
+        F.sum("_revenue").cast("decimal(20,2)").alias("gross_revenue"),
+        F.coalesce(F.sum(F.when(returned, F.col("_revenue"))), F.lit(0)).cast("decimal(20,2)")
+        .alias("returned_revenue"),
+    )
+    return by_cat.select(
+        "category", "gross_units", "returned_units", "gross_revenue", "returned_revenue",
+        percent_ratio("returned_revenue", "gross_revenue", 2).alias("revenue_return_rate"),
+        percent_of("returned_units", "gross_units", 2).alias("unit_return_rate"),
+    ).orderBy(F.asc_nulls_first("category"))
+
+
 # -- jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -448,3 +480,8 @@ def run_category_margin_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_customer_churn(spark: SparkSession, tables: str) -> DataFrame:
     return customer_churn(_t(spark, tables, "ec_orders"))
+
+
+def run_category_return_rate(spark: SparkSession, tables: str) -> DataFrame:
+    return category_return_rate(_t(spark, tables, "ec_products"), _t(spark, tables, "ec_order_items"),
+                                _t(spark, tables, "ec_orders"))

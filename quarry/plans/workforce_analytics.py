@@ -15,7 +15,7 @@ from quarry.functions import exact_mean, full_name, ladder, month_index, percent
 from quarry.functions.keys import date_score_key, key_score
 from quarry.operators.dedupe import distinct_by_key
 from quarry.operators.graph import reporting_chain, total_reports
-from quarry.operators.stats import approx_quantiles
+from quarry.operators.stats import approx_quantiles, exact_median
 from quarry.sources.tables import read_table
 
 NOT_TERMINATED = dt.date(1900, 1, 1)
@@ -25,6 +25,10 @@ SPAN_CLASSES = ((9, "Wide"), (4, "Balanced"))
 """Span-of-control classes by direct reports, highest bound first; fewer than 4 is ``SPAN_DEFAULT``."""
 SPAN_DEFAULT = "Narrow"
 
+PAY_BANDS = ((1.10, "Above Range"), (0.90, "Within Range"))
+"""Compa-ratio bands, highest bound first (a bound counts as reached); lower ratios are ``PAY_BAND_DEFAULT``."""
+PAY_BAND_DEFAULT = "Below Range"
+
 
 def _employees(employees: DataFrame, *columns: str) -> DataFrame:
     return distinct_by_key(employees, "employee_id", list(columns))
@@ -254,6 +258,30 @@ def span_of_control(spark: SparkSession, employees: DataFrame, classes=SPAN_CLAS
     ).orderBy(F.desc("direct_reports"), "manager_id")
 
 
+def compa_ratio(employees: DataFrame, bands=PAY_BANDS, default: str = PAY_BAND_DEFAULT) -> DataFrame:
+    """Each active employee's salary against the median salary of their job title as stored.
+
+    The median is exact over active staff with a known salary (mean of the two
+    middle values), from the per-title salary histogram, so a large title is
+    summed on the map side rather than gathered. A median of 2-dp salaries has
+    at most 3 decimals, so it is carried as ``decimal(14,3)`` and the ratio
+    ``salary / median`` is exact before one rounding to 4 dp. Ratios of 1.10 or
+    more are above range, 0.90 or more within range, lower below range.
+    """
+    active = _employees(employees, "job_title", "salary", "status").filter(status_is("status", "active")).filter(
+        F.col("salary").isNotNull()).select("employee_id", "job_title", "salary")
+    medians = exact_median(active, ["job_title"], "salary", count_alias="title_headcount",
+                           median_alias="_median").select(
+        F.col("job_title").alias("_title"), "title_headcount",
+        F.col("_median").cast("decimal(14,3)").alias("title_median"))
+    out = active.join(medians, F.col("job_title").eqNullSafe(F.col("_title")))
+    ratio = F.try_divide(F.col("salary").cast("decimal(12,2)"), F.col("title_median")).cast("decimal(10,4)")
+    return out.select(
+        "employee_id", "job_title", "salary", "title_median", "title_headcount", ratio.alias("compa_ratio"),
+    ).withColumn("pay_band", F.when(F.col("compa_ratio").isNull(), F.lit(None).cast("string")).otherwise(
+        ladder("compa_ratio", bands, default))).orderBy(F.asc_nulls_first("job_title"), "employee_id")
+
+
 # -- jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -318,3 +346,7 @@ def run_total_reports(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_span_of_control(spark: SparkSession, tables: str) -> DataFrame:
     return span_of_control(spark, _t(spark, tables, "hr_employees"))
+
+
+def run_compa_ratio(spark: SparkSession, tables: str) -> DataFrame:
+    return compa_ratio(_t(spark, tables, "hr_employees"))

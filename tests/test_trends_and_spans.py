@@ -1,4 +1,4 @@
-"""Hand-computed cases for the monthly margin trend, customer churn and span of control."""
+"""Hand-computed cases for margin trends, churn, spans of control, return rates and compa-ratios."""
 
 from decimal import Decimal
 
@@ -109,3 +109,51 @@ def test_span_classes_at_their_bounds(spark):
     got = {r["manager_id"]: (r["direct_reports"], r["span_class"]) for r in
            workforce_analytics.span_of_control(spark, employees).collect()}
     assert got == {1: (9, "Wide"), 100: (1, "Narrow"), 101: (3, "Narrow"), 102: (4, "Balanced")}
+
+
+def test_return_rate_counts_returned_orders_as_sold(spark):
+    products = table(spark, "ec_products", [
+        {"product_id": 1, "category": "A"}, {"product_id": 2, "category": "A"}, {"product_id": 3, "category": "B"}])
+    orders = table(spark, "ec_orders", [
+        {"order_id": 1, "status": "Completed"},
+        {"order_id": 2, "status": "RETURNED "},
+        {"order_id": 2, "status": "RETURNED "},
+        {"order_id": 3, "status": "Cancelled"},
+        {"order_id": 4, "status": " Returned"}])
+    lines = table(spark, "ec_order_items", [
+        {"order_item_id": 1, "order_id": 1, "product_id": 1, "quantity": 3, "unit_price": 10},
+        {"order_item_id": 2, "order_id": 2, "product_id": 2, "quantity": 1, "unit_price": 15},
+        {"order_item_id": 2, "order_id": 2, "product_id": 2, "quantity": 1, "unit_price": 15},
+        {"order_item_id": 3, "order_id": 1, "product_id": 3, "quantity": 2, "unit_price": 7},
+        {"order_item_id": 4, "order_id": 3, "product_id": 3, "quantity": 5, "unit_price": 7},
+        {"order_item_id": 5, "order_id": 4, "product_id": 3, "quantity": 5, "unit_price": 7}])
+    got = [tuple(r) for r in sales_analytics.category_return_rate(products, lines, orders).collect()]
+    # A: 30 sold and kept, 15 sold and returned. B: only the completed line; nothing returned.
+    assert got == [("A", 4, 1, D("45.00"), D("15.00"), D("33.33"), D("25.00")),
+                   ("B", 2, 0, D("14.00"), D("0.00"), D("0.00"), D("0.00"))]
+
+
+def test_compa_ratio_uses_the_exact_title_median(spark):
+    def emp(i, title, salary, status="Active"):
+        return {"employee_id": i, "job_title": title, "salary": salary, "status": status}
+
+    employees = table(spark, "hr_employees", [
+        # Title X: active salaries 90, 100, 110, 120 give the median 105.
+        emp(1, "X", 90), emp(2, "X", 100), emp(3, "X", 110), emp(4, "X", 120),
+        emp(4, "X", 120), emp(5, "X", 1000, "Terminated"), emp(6, "X", None),
+        # Title Y: one person, ratio 1.
+        emp(7, "Y", 50.01),
+        # No title: its own group.
+        emp(8, None, 10), emp(9, None, 9),
+        emp(10, "x", 999, "active ")])
+    got = [tuple(r) for r in workforce_analytics.compa_ratio(employees).collect()]
+    assert got == [
+        (8, None, D("10.00"), D("9.500"), 2, D("1.0526"), "Within Range"),
+        (9, None, D("9.00"), D("9.500"), 2, D("0.9474"), "Within Range"),
+        (1, "X", D("90.00"), D("105.000"), 4, D("0.8571"), "Below Range"),
+        (2, "X", D("100.00"), D("105.000"), 4, D("0.9524"), "Within Range"),
+        (3, "X", D("110.00"), D("105.000"), 4, D("1.0476"), "Within Range"),
+        (4, "X", D("120.00"), D("105.000"), 4, D("1.1429"), "Above Range"),
+        (7, "Y", D("50.01"), D("50.010"), 1, D("1.0000"), "Within Range"),
+        (10, "x", D("999.00"), D("999.000"), 1, D("1.0000"), "Within Range"),
+    ]
