@@ -394,6 +394,40 @@ def category_return_rate(products: DataFrame, order_items: DataFrame, orders: Da
     ).orderBy(F.asc_nulls_first("category"))
 
 
+def shipping_cost_share(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Shipping cost as a percent of completed order value per month and customer country as stored.
+
+    Shows where delivery eats into revenue. Orders are summed per (customer,
+    month) before meeting customers, so a guest account is one row per month
+    on that join; customers are de-duplicated on (customer_id, country), so a
+    customer registered again with another email or city still counts each
+    order once. The share compares shipping with order value over orders where
+    both are known; the plain sums skip only their own NULLs.
+    """
+    done = completed_orders(orders, ["customer_id", "order_date", "total_amount", "shipping_cost"]).filter(
+        F.col("customer_id").isNotNull())
+    both = F.col("total_amount").isNotNull() & F.col("shipping_cost").isNotNull()
+    per = done.groupBy("customer_id", month_key("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("total_amount").alias("_value"),
+        F.sum("shipping_cost").alias("_ship"),
+        F.sum(F.when(both, F.col("total_amount"))).alias("_value_k"),
+        F.sum(F.when(both, F.col("shipping_cost"))).alias("_ship_k"),
+    )
+    cust = customers.select("customer_id", "country").repartition("customer_id").distinct()
+    out = per.join(cust, "customer_id").groupBy("month", "country").agg(
+        F.sum("_n").cast("bigint").alias("orders"),
+        F.sum("_value").cast("decimal(20,2)").alias("order_value"),
+        F.sum("_ship").cast("decimal(20,2)").alias("shipping_cost"),
+        F.sum("_value_k").alias("_value_k"),
+        F.sum("_ship_k").alias("_ship_k"),
+    )
+    return out.select(
+        "month", "country", "orders", "order_value", "shipping_cost",
+        percent_ratio("_ship_k", "_value_k", 2).alias("shipping_share"),
+    ).orderBy(F.asc_nulls_first("month"), F.asc_nulls_first("country"))
+
+
 # -- jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -485,3 +519,7 @@ def run_customer_churn(spark: SparkSession, tables: str) -> DataFrame:
 def run_category_return_rate(spark: SparkSession, tables: str) -> DataFrame:
     return category_return_rate(_t(spark, tables, "ec_products"), _t(spark, tables, "ec_order_items"),
                                 _t(spark, tables, "ec_orders"))
+
+
+def run_shipping_cost_share(spark: SparkSession, tables: str) -> DataFrame:
+    return shipping_cost_share(_t(spark, tables, "ec_orders"), _t(spark, tables, "ec_customers"))

@@ -1,4 +1,4 @@
-"""Hand-computed cases for margin trends, churn, spans of control, return rates and compa-ratios."""
+"""Hand-computed cases for margin trends, churn, spans of control, return rates, compa-ratios and shipping shares."""
 
 from decimal import Decimal
 
@@ -157,3 +157,29 @@ def test_compa_ratio_uses_the_exact_title_median(spark):
         (7, "Y", D("50.01"), D("50.010"), 1, D("1.0000"), "Within Range"),
         (10, "x", D("999.00"), D("999.000"), 1, D("1.0000"), "Within Range"),
     ]
+
+
+def test_shipping_share_counts_reregistered_customers_once_and_skips_unknown_amounts(spark):
+    # Names and addresses are made up for the test.
+    customers = table(spark, "ec_customers", [
+        {"customer_id": 1, "country": "DE", "city": "Bonn", "email": "a@example.test"},
+        # The same customer registered again with another city and email.
+        {"customer_id": 1, "country": "DE", "city": "Köln", "email": "b@example.test"},
+        {"customer_id": 2, "country": "FR"}])
+    orders = table(spark, "ec_orders", [
+        {"order_id": 1, "customer_id": 1, "order_date": "2024-01-02", "status": "Completed",
+         "total_amount": 100, "shipping_cost": 5},
+        {"order_id": 1, "customer_id": 1, "order_date": "2024-01-02", "status": "Completed",
+         "total_amount": 100, "shipping_cost": 5},
+        {"order_id": 2, "customer_id": 1, "order_date": "2024-01-20", "status": "completed",
+         "total_amount": 50, "shipping_cost": None},
+        {"order_id": 3, "customer_id": 2, "order_date": "2024-01-03", "status": "Completed",
+         "total_amount": 30, "shipping_cost": 3},
+        {"order_id": 4, "customer_id": None, "order_date": "2024-01-03", "status": "Completed",
+         "total_amount": 999, "shipping_cost": 9},
+        {"order_id": 5, "customer_id": 2, "order_date": "2024-01-04", "status": "Shipped",
+         "total_amount": 999, "shipping_cost": 9}])
+    got = [tuple(r) for r in sales_analytics.shipping_cost_share(orders, customers).collect()]
+    # DE: the share compares 5 with 100 only, as order 2 has no shipping cost.
+    assert got == [("2024-01", "DE", 2, D("150.00"), D("5.00"), D("5.00")),
+                   ("2024-01", "FR", 1, D("30.00"), D("3.00"), D("10.00"))]
