@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import (
@@ -128,6 +128,26 @@ def salary_median(employees: DataFrame, departments: DataFrame, by: tuple[str, .
     return exact_median(emp, list(by), "salary", median_alias="median_salary").orderBy(*by)
 
 
+def pay_by_tenure(employees: DataFrame, departments: DataFrame, as_of: dt.date | str | None = REPORT_DATE
+                  ) -> DataFrame:
+    """Exact median salary of active staff per department name and length-of-service bracket.
+
+    Checks that pay rises with service. Active staff have not left, so service
+    runs from the hire date to ``as_of``; the stored termination date (often a
+    placeholder) is ignored. Staff without a hire date have no bracket and stay
+    out. Each row also carries the median of the department's next shorter
+    bracket that has staff, over a window of at most five rows per department.
+    """
+    emp = _active_with_department(employees, departments, "hire_date", "salary").filter(
+        F.col("hire_date").isNotNull())
+    bracketed = emp.withColumn("tenure_bracket",
+                               below_ladder(days_between("hire_date", as_of), TENURE_BRACKETS, TENURE_DEFAULT))
+    med = exact_median(bracketed, ["dept_name", "tenure_bracket"], "salary", median_alias="median_salary")
+    order = label_order("tenure_bracket", TENURE_ORDER)
+    w = Window.partitionBy("dept_name").orderBy(order)
+    return med.withColumn("previous_bracket_median", F.lag("median_salary").over(w)).orderBy("dept_name", order)
+
+
 def performance_trend(employees: DataFrame, departments: DataFrame, reviews: DataFrame) -> DataFrame:
     """Latest review of each active employee with a department, against the review before it.
 
@@ -344,6 +364,10 @@ def run_salary_median_by_title(spark: SparkSession, tables: str) -> DataFrame:
                          by=("dept_name", "job_title"))
 
 
+def run_pay_by_tenure(spark: SparkSession, tables: str) -> DataFrame:
+    return pay_by_tenure(_t(spark, tables, "hr_employees"), _t(spark, tables, "hr_departments"))
+
+
 def run_performance_trend(spark: SparkSession, tables: str) -> DataFrame:
     return performance_trend(_t(spark, tables, "hr_employees"), _t(spark, tables, "hr_departments"),
                              _t(spark, tables, "hr_performance_reviews"))

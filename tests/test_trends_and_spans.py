@@ -1,8 +1,8 @@
-"""Hand-computed cases for margin trends, churn, spans of control, return rates, compa-ratios and shipping shares."""
+"""Hand-computed cases for the trend, churn, span, return, pay and shipping analyses."""
 
 from decimal import Decimal
 
-from quarry.plans import sales_analytics, workforce_analytics
+from quarry.plans import sales_analytics, workforce, workforce_analytics
 from tests.builders import table
 
 
@@ -183,3 +183,28 @@ def test_shipping_share_counts_reregistered_customers_once_and_skips_unknown_amo
     # DE: the share compares 5 with 100 only, as order 2 has no shipping cost.
     assert got == [("2024-01", "DE", 2, D("150.00"), D("5.00"), D("5.00")),
                    ("2024-01", "FR", 1, D("30.00"), D("3.00"), D("10.00"))]
+
+
+def test_pay_by_tenure_ignores_the_placeholder_exit_date_and_skips_empty_brackets(spark):
+    departments = table(spark, "hr_departments", [{"dept_id": 1, "dept_name": "Sales"},
+                                                  {"dept_id": 2, "dept_name": "Ops"}])
+
+    def emp(i, dept, hired, salary, status="Active", left=None):
+        return {"employee_id": i, "dept_id": dept, "hire_date": hired, "salary": salary, "status": status,
+                "termination_date": left}
+
+    employees = table(spark, "hr_employees", [
+        emp(1, 1, "2024-06-01", 100, left="1900-01-01"),
+        emp(2, 1, "2024-03-01", 200),
+        emp(3, 1, "2016-01-01", 300, status="ACTIVE "),
+        emp(4, 1, None, 999),
+        emp(5, 1, "2010-01-01", None),
+        emp(6, 1, "2010-01-01", 5000, status="Terminated"),
+        emp(7, 99, "2010-01-01", 5000),
+        emp(8, 2, "2023-06-01", 50)])
+    got = [tuple(r) for r in workforce.pay_by_tenure(employees, departments).collect()]
+    # Sales has nobody at 1-2 or 2-5 years, so 5-10 years compares with under one year.
+    assert got == [("Ops", "1-2 years", 1, 50.0, None),
+                   ("Sales", "< 1 year", 2, 150.0, None),
+                   ("Sales", "5-10 years", 1, 300.0, 150.0),
+                   ("Sales", "10+ years", 1, None, 300.0)]
