@@ -428,6 +428,26 @@ def shipping_cost_share(orders: DataFrame, customers: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_first("month"), F.asc_nulls_first("country"))
 
 
+def weekday_sales(orders: DataFrame) -> DataFrame:
+    """Completed orders per day of the week, all weeks pooled: ISO day number (1 = Monday) and English name.
+
+    The day-of-week companion of the month-of-year seasonal report, with the
+    same exact mean of the known totals. Orders without a date form one group
+    with no day.
+    """
+    done = completed_orders(orders, ["order_date", "total_amount"])
+    out = done.groupBy((F.weekday("order_date") + 1).alias("weekday"),
+                       F.date_format("order_date", "EEEE").alias("weekday_name")).agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("total_amount").cast("decimal(20,2)").alias("revenue"),
+        F.count("total_amount").alias("amounts"),
+    )
+    return out.select(
+        F.col("weekday").cast("int").alias("weekday"), "weekday_name", "total_orders", "revenue",
+        exact_mean("revenue", "amounts", 6).alias("avg_order_value"),
+    ).orderBy(F.asc_nulls_first("weekday"))
+
+
 # -- jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -523,3 +543,7 @@ def run_category_return_rate(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_shipping_cost_share(spark: SparkSession, tables: str) -> DataFrame:
     return shipping_cost_share(_t(spark, tables, "ec_orders"), _t(spark, tables, "ec_customers"))
+
+
+def run_weekday_sales(spark: SparkSession, tables: str) -> DataFrame:
+    return weekday_sales(_t(spark, tables, "ec_orders"))

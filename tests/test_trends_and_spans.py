@@ -208,3 +208,19 @@ def test_pay_by_tenure_ignores_the_placeholder_exit_date_and_skips_empty_bracket
                    ("Sales", "< 1 year", 2, 150.0, None),
                    ("Sales", "5-10 years", 1, 300.0, 150.0),
                    ("Sales", "10+ years", 1, None, 300.0)]
+
+
+def test_weekday_sales_numbers_days_from_monday(spark):
+    orders = table(spark, "ec_orders", [
+        {"order_id": 1, "order_date": "2024-01-01", "status": "Completed", "total_amount": 10},
+        {"order_id": 2, "order_date": "2024-01-08", "status": "COMPLETED", "total_amount": 20},
+        {"order_id": 2, "order_date": "2024-01-08", "status": "COMPLETED", "total_amount": 20},
+        {"order_id": 3, "order_date": "2024-01-07", "status": "Completed", "total_amount": 5},
+        {"order_id": 4, "order_date": "2024-01-14", "status": "Completed", "total_amount": None},
+        {"order_id": 5, "order_date": None, "status": "Completed", "total_amount": 7},
+        {"order_id": 6, "order_date": "2024-01-02", "status": "Pending", "total_amount": 99}])
+    got = [tuple(r) for r in sales_analytics.weekday_sales(orders).collect()]
+    # The Sunday mean is over the one known total.
+    assert got == [(None, None, 1, D("7.00"), D("7.000000")),
+                   (1, "Monday", 2, D("30.00"), D("15.000000")),
+                   (7, "Sunday", 2, D("5.00"), D("5.000000"))]
