@@ -282,6 +282,38 @@ def compa_ratio(employees: DataFrame, bands=PAY_BANDS, default: str = PAY_BAND_D
         ladder("compa_ratio", bands, default))).orderBy(F.asc_nulls_first("job_title"), "employee_id")
 
 
+def review_score_distribution(employees: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviews per department id and review year in score bands, with the mean score.
+
+    Shows grade inflation or drift across review cycles. Bands: below 2, 2 to
+    below 3, 3 to below 4, 4 and above; a review without a score counts as a
+    review but falls in no band and not in the mean (2 dp). Reviews are summed
+    per (employee, year) before meeting employees, so the join carries one row
+    per person and year.
+    """
+    score = F.col("performance_score")
+    per = _reviews(reviews, "employee_id", "review_date", "performance_score").groupBy(
+        "employee_id", F.year("review_date").cast("int").alias("review_year")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(score < 2).alias("_b1"),
+        F.count_if((score >= 2) & (score < 3)).alias("_b2"),
+        F.count_if((score >= 3) & (score < 4)).alias("_b3"),
+        F.count_if(score >= 4).alias("_b4"),
+        F.sum(score).alias("_sum"),
+        F.count(score).alias("_scored"),
+    )
+    joined = per.join(_employees(employees, "dept_id"), "employee_id")
+    out = joined.groupBy("dept_id", "review_year").agg(
+        *[F.sum(c).cast("bigint").alias(a) for c, a in (
+            ("_n", "reviews"), ("_b1", "below_2"), ("_b2", "from_2_to_3"), ("_b3", "from_3_to_4"),
+            ("_b4", "from_4"))],
+        F.sum("_sum").alias("_sum"), F.sum("_scored").alias("_scored"))
+    return out.select(
+        "dept_id", "review_year", "reviews", "below_2", "from_2_to_3", "from_3_to_4", "from_4",
+        exact_mean("_sum", "_scored", 2).alias("avg_score"),
+    ).orderBy(F.asc_nulls_first("dept_id"), F.asc_nulls_first("review_year"))
+
+
 # -- jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -350,3 +382,7 @@ def run_span_of_control(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_compa_ratio(spark: SparkSession, tables: str) -> DataFrame:
     return compa_ratio(_t(spark, tables, "hr_employees"))
+
+
+def run_review_score_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    return review_score_distribution(_t(spark, tables, "hr_employees"), _t(spark, tables, "hr_performance_reviews"))

@@ -224,3 +224,22 @@ def test_weekday_sales_numbers_days_from_monday(spark):
     assert got == [(None, None, 1, D("7.00"), D("7.000000")),
                    (1, "Monday", 2, D("30.00"), D("15.000000")),
                    (7, "Sunday", 2, D("5.00"), D("5.000000"))]
+
+
+def test_review_bands_put_each_bound_in_the_higher_band(spark):
+    employees = table(spark, "hr_employees", [{"employee_id": 1, "dept_id": 10}, {"employee_id": 2, "dept_id": 10},
+                                              {"employee_id": 3, "dept_id": None}])
+
+    def rev(i, e, date, score):
+        return {"review_id": i, "employee_id": e, "review_date": date, "performance_score": score}
+
+    reviews = table(spark, "hr_performance_reviews", [
+        rev(1, 1, "2023-06-30", 1.99), rev(2, 1, "2023-12-31", 2.00),
+        rev(3, 2, "2023-06-30", 3.00), rev(3, 2, "2023-06-30", 3.00), rev(4, 2, "2023-12-31", 4.00),
+        rev(5, 2, "2023-12-31", None), rev(6, 1, "2024-06-30", 5.00),
+        rev(7, 3, "2024-06-30", 3.50), rev(8, 99, "2024-06-30", 1.00)])
+    got = [tuple(r) for r in workforce_analytics.review_score_distribution(employees, reviews).collect()]
+    # 2023 in department 10: (1.99 + 2.00 + 3.00 + 4.00) / 4 = 2.7475, rounded half away from zero.
+    assert got == [(None, 2024, 1, 0, 0, 1, 0, D("3.50")),
+                   (10, 2023, 5, 1, 1, 1, 1, D("2.75")),
+                   (10, 2024, 1, 0, 0, 0, 1, D("5.00"))]
