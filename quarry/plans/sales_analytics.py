@@ -448,6 +448,41 @@ def weekday_sales(orders: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_first("weekday"))
 
 
+def repeat_rate_by_first_category(orders: DataFrame, order_items: DataFrame, products: DataFrame,
+                                  as_of: dt.date | str | None = REPORT_DATE, days: int = 90) -> DataFrame:
+    """Per category of a customer's first completed order: buyers, and how many order again within ``days``.
+
+    Shows which first purchases bring customers back. Orders are taken by date,
+    ties by order id, up to ``as_of``; a customer repeats when their second order
+    is at most ``days`` days after the first (the same day counts). Only first
+    orders at least ``days`` days before ``as_of`` are judged, so every window is
+    fully observed. The rank-only window keeps two rows per customer on the map
+    side (``WindowGroupLimit``), so a guest account with a huge history ships two
+    rows per partition; the first order's categories come from a join on
+    ``order_id``, which is evenly spread. A first order with several categories
+    counts once in each.
+    """
+    cutoff = to_date_lit(as_of)
+    done = completed_orders(orders, ["customer_id", "order_date"]).filter(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & (F.col("order_date") <= cutoff))
+    w = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
+    top = done.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 2)
+    per = top.groupBy("customer_id").agg(
+        F.max(F.when(F.col("_rn") == 1, F.col("order_id"))).alias("order_id"),
+        F.max(F.when(F.col("_rn") == 1, F.col("order_date"))).alias("_first"),
+        F.max(F.when(F.col("_rn") == 2, F.col("order_date"))).alias("_second"),
+    ).filter(F.datediff(cutoff, F.col("_first")) >= days)
+    repeated = F.coalesce(F.datediff("_second", "_first") <= days, F.lit(False))
+    firsts = per.select("order_id", "customer_id", repeated.alias("_repeat"))
+    lines = order_items.select("order_id", "product_id").join(firsts, "order_id")
+    cats = lines.join(products.select("product_id", "category"), "product_id").select(
+        "customer_id", "category", "_repeat").distinct()
+    out = cats.groupBy("category").agg(
+        F.count(F.lit(1)).alias("first_buyers"), F.count_if("_repeat").alias("repeat_buyers"))
+    return out.withColumn("repeat_rate", percent_of("repeat_buyers", "first_buyers", 2)).orderBy(
+        F.asc_nulls_first("category"))
+
+
 # -- jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -547,3 +582,8 @@ def run_shipping_cost_share(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_weekday_sales(spark: SparkSession, tables: str) -> DataFrame:
     return weekday_sales(_t(spark, tables, "ec_orders"))
+
+
+def run_repeat_rate_by_first_category(spark: SparkSession, tables: str) -> DataFrame:
+    return repeat_rate_by_first_category(_t(spark, tables, "ec_orders"), _t(spark, tables, "ec_order_items"),
+                                         _t(spark, tables, "ec_products"))

@@ -1,4 +1,4 @@
-"""Hand-computed cases for the trend, churn, span, return, pay and shipping analyses."""
+"""Hand-computed cases for the trend, churn, span, return, repeat, pay and shipping analyses."""
 
 from decimal import Decimal
 
@@ -243,3 +243,27 @@ def test_review_bands_put_each_bound_in_the_higher_band(spark):
     assert got == [(None, 2024, 1, 0, 0, 1, 0, D("3.50")),
                    (10, 2023, 5, 1, 1, 1, 1, D("2.75")),
                    (10, 2024, 1, 0, 0, 0, 1, D("5.00"))]
+
+
+def test_repeat_rate_by_first_category(spark):
+    products = table(spark, "ec_products", [{"product_id": 1, "category": "A"}, {"product_id": 2, "category": "B"}])
+
+    def o(i, c, d, status="Completed"):
+        return {"order_id": i, "customer_id": c, "order_date": d, "status": status}
+
+    orders = table(spark, "ec_orders", [
+        o(1, 1, "2024-01-01"), o(2, 1, "2024-02-15"),
+        o(3, 2, "2024-01-01"), o(4, 2, "2024-01-20", "Pending"), o(5, 2, "2024-06-01"),
+        # Customer 3's first order lies within 90 days of the report date, so it is not judged yet.
+        o(6, 3, "2024-12-01"),
+        # Customer 4 orders twice on one day; the lower order id comes first.
+        o(8, 4, "2024-03-01"), o(7, 4, "2024-03-01"),
+        o(9, 5, "2024-02-01")])
+    lines = table(spark, "ec_order_items", [
+        {"order_item_id": 1, "order_id": 1, "product_id": 1}, {"order_item_id": 2, "order_id": 1, "product_id": 2},
+        {"order_item_id": 3, "order_id": 3, "product_id": 1}, {"order_item_id": 3, "order_id": 3, "product_id": 1},
+        {"order_item_id": 4, "order_id": 6, "product_id": 1},
+        {"order_item_id": 5, "order_id": 7, "product_id": 2}, {"order_item_id": 6, "order_id": 8, "product_id": 1},
+        {"order_item_id": 7, "order_id": 9, "product_id": 1}])
+    got = [tuple(r) for r in sales_analytics.repeat_rate_by_first_category(orders, lines, products).collect()]
+    assert got == [("A", 3, 1, D("33.33")), ("B", 2, 2, D("100.00"))]
