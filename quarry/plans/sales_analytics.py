@@ -483,6 +483,37 @@ def repeat_rate_by_first_category(orders: DataFrame, order_items: DataFrame, pro
         F.asc_nulls_first("category"))
 
 
+def product_launch_cohorts(orders: DataFrame, order_items: DataFrame, months: int = 3) -> DataFrame:
+    """Products per month of their first completed sale, with what they sold in their first ``months`` months.
+
+    Shows whether newer products start stronger or weaker than earlier ones.
+    Lines of completed orders with a date are summed per (product, calendar
+    month) first, so a staple product is one row per month; the first month
+    per product comes from that small table, and the launch window is the
+    first month and the ``months - 1`` after it. Products whose first sale
+    falls in the first months of the history may be older products.
+    """
+    lines = completed_lines(order_items, orders, order_columns=("order_date",),
+                            line_columns=("product_id", "quantity", "unit_price")).filter(
+        F.col("order_date").isNotNull() & F.col("product_id").isNotNull())
+    per = lines.groupBy("product_id", month_index("order_date").alias("idx")).agg(
+        F.min("order_date").alias("_first_day"),
+        F.sum("quantity").alias("_units"),
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"),
+    )
+    first = per.groupBy("product_id").agg(F.min("idx").alias("_launch_idx"), F.min("_first_day").alias("_launch_day"))
+    window = per.join(first, "product_id").filter(F.col("idx") < F.col("_launch_idx") + months)
+    per_product = window.groupBy("product_id", month_key("_launch_day").alias("launch_month")).agg(
+        F.sum("_units").alias("_units"), F.sum("_revenue").alias("_revenue"))
+    out = per_product.groupBy("launch_month").agg(
+        F.count(F.lit(1)).alias("products_launched"),
+        F.sum("_units").cast("bigint").alias("launch_units"),
+        F.sum("_revenue").cast("decimal(20,2)").alias("launch_revenue"),
+    )
+    return out.withColumn("revenue_per_product", exact_mean("launch_revenue", "products_launched", 2)).orderBy(
+        "launch_month")
+
+
 # -- jobs over a folder of tables -------------------------------------------------------------
 
 
@@ -587,3 +618,7 @@ def run_weekday_sales(spark: SparkSession, tables: str) -> DataFrame:
 def run_repeat_rate_by_first_category(spark: SparkSession, tables: str) -> DataFrame:
     return repeat_rate_by_first_category(_t(spark, tables, "ec_orders"), _t(spark, tables, "ec_order_items"),
                                          _t(spark, tables, "ec_products"))
+
+
+def run_product_launch_cohorts(spark: SparkSession, tables: str) -> DataFrame:
+    return product_launch_cohorts(_t(spark, tables, "ec_orders"), _t(spark, tables, "ec_order_items"))

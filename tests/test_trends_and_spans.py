@@ -1,4 +1,4 @@
-"""Hand-computed cases for the trend, churn, span, return, repeat, pay and shipping analyses."""
+"""Hand-computed cases for the trend, churn, span, return, repeat, launch, pay and shipping analyses."""
 
 from decimal import Decimal
 
@@ -267,3 +267,24 @@ def test_repeat_rate_by_first_category(spark):
         {"order_item_id": 7, "order_id": 9, "product_id": 1}])
     got = [tuple(r) for r in sales_analytics.repeat_rate_by_first_category(orders, lines, products).collect()]
     assert got == [("A", 3, 1, D("33.33")), ("B", 2, 2, D("100.00"))]
+
+
+def test_launch_cohorts_count_the_first_three_calendar_months(spark):
+    def o(i, d, status="Completed"):
+        return {"order_id": i, "order_date": d, "status": status}
+
+    orders = table(spark, "ec_orders", [
+        o(1, "2024-01-15"), o(2, "2024-03-31"), o(3, "2024-04-01"), o(4, "2024-02-10"),
+        o(5, "2024-01-20", "Pending"), o(6, "2024-02-05"), o(7, None)])
+
+    def line(i, order, product, qty, price):
+        return {"order_item_id": i, "order_id": order, "product_id": product, "quantity": qty, "unit_price": price}
+
+    lines = table(spark, "ec_order_items", [
+        line(1, 1, 1, 2, 10), line(2, 2, 1, 1, 10), line(3, 3, 1, 5, 10),
+        line(4, 4, 2, 1, 7), line(4, 4, 2, 1, 7),
+        line(5, 5, 3, 1, 1), line(6, 6, 3, 3, 1), line(7, 7, 2, 100, 1)])
+    got = [tuple(r) for r in sales_analytics.product_launch_cohorts(orders, lines).collect()]
+    # Product 1's April sale falls after its January-March window; product 3 launches with its first completed sale.
+    assert got == [("2024-01", 1, 3, D("30.00"), D("30.00")),
+                   ("2024-02", 2, 4, D("10.00"), D("5.00"))]
