@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from quarry.llm.words import WordHashes, spaced_words, window_hashes
 
 _GROUP_CHARS = 8_000_000
-_MINIMISER_WORDS = 4
+_MINIMISER_WORDS = 3
 _HASHES = WordHashes()
-_SENT = pa.schema([("bucket", pa.int32()), ("doc_id", pa.list_(pa.int64())), ("text_hash", pa.list_(pa.int64())),
+_SENT = pa.schema([("bucket", pa.int32()), ("doc_id", pa.list_(pa.int64())), ("text_hash", pa.list_(pa.int32())),
                    ("start", pa.list_(pa.int32())), ("count", pa.list_(pa.int32())), ("packed", pa.binary())])
-_SENT_TYPE = ("bucket int, doc_id array<long>, text_hash array<long>, start array<int>, count array<int>, "
+_SENT_TYPE = ("bucket int, doc_id array<long>, text_hash array<int>, start array<int>, count array<int>, "
               "packed binary")
 
 
@@ -153,7 +153,7 @@ def repeated_spans(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
         raise ValueError(f"windows need more than {_MINIMISER_WORDS} words")
     buckets = buckets or 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = documents.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+        F.col(doc_id).cast("long").alias("doc_id"), F.hash(text).alias("text_hash"), F.col(text).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +168,7 @@ def repeated_spans(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(_repeats(rows, window_words), kinds, strict=True)], names)
 
-        names, kinds = ["doc_id", "text_hash", "start", "end"], [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+        names, kinds = ["doc_id", "text_hash", "start", "end"], [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
         waiting, current = [], None
         for batch in batches:
             for k in range(batch.num_rows):
@@ -186,7 +186,7 @@ def repeated_spans(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
             yield spans(waiting)
 
     dealt = own.mapInArrow(cut, _SENT_TYPE).repartition("bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(found, "doc_id long, text_hash long, start int, end int")
+    return dealt.mapInArrow(found, "doc_id long, text_hash int, start int, end int")
 
 
 def remove_repeated_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
@@ -199,7 +199,7 @@ def remove_repeated_passages(documents: DataFrame, *, doc_id: str = "doc_id", te
     spans = repeated_spans(documents, doc_id=doc_id, text=text, window_words=window_words, buckets=buckets)
     by_text = spans.groupBy("doc_id", "text_hash").agg(F.collect_list("start").alias("starts"),
                                                        F.collect_list("end").alias("ends"))
-    own = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    own = documents.select(F.col(doc_id).alias("doc_id"), F.hash(text).alias("text_hash"), F.col(text).alias("text"))
 
     @F.pandas_udf("n_words long, n_removed long, text string")
     def kept(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
