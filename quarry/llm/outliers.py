@@ -34,6 +34,8 @@ _KEPT_SHARE = 0.75
 #: Covariance of a normal distribution in five dimensions over that of its nearest three quarters.
 _CONSISTENCY = 1.42
 _MIN_FALL = 0.01
+#: Parts that a group's documents are dealt into when they meet their estimate, so that no task gets a whole group.
+_PARTS = 64
 
 
 def base_counts(text: str | None) -> tuple[int, int, int, int, int]:
@@ -95,6 +97,11 @@ def _estimate_rows(sums: pd.DataFrame) -> pd.DataFrame:
 _ESTIMATE = "centre array<double>, precision array<double>, log_det double"
 
 
+def _with_estimates(points: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_PARTS - 1).cast("long")))
+    return points.join(estimates.select("*", parts.alias("part")), ["group", "part"], how)
+
+
 def _first_estimates(points: DataFrame) -> DataFrame:
     """Medians, and spreads from quartiles; values are rounded so that a group has a bounded number of them."""
     quartiles = [F.percentile(F.round(F.col("x")[i], 3), F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(f"q{i}")
@@ -116,7 +123,7 @@ def _concentrated(points: DataFrame, estimates: DataFrame) -> DataFrame:
     near = F.floor(8 * F.log2(_distance() + 1e-3))
     sums = [F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(_WIDTH)]
     sums += [F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"p{k}") for k, (i, j) in enumerate(_PAIRS)]
-    bins = points.join(estimates, "group").groupBy("group", near.alias("bin")).agg(F.count("*").alias("n"), *sums)
+    bins = _with_estimates(points, estimates).groupBy("group", near.alias("bin")).agg(F.count("*").alias("n"), *sums)
     group = Window.partitionBy("group")
     before = F.sum("n").over(group.orderBy("bin")) - F.col("n")
     kept = bins.withColumn("_before", before).withColumn("_all", F.sum("n").over(group)).where(
@@ -128,7 +135,7 @@ def _concentrated(points: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def robust_estimates(points: DataFrame) -> DataFrame:
-    """Columns group, centre, precision, log_det from points (group, x).
+    """Columns group, centre, precision, log_det from points (group, part, x); part deals a group out at random.
 
     A group takes a new estimate only if its determinant falls by at least one per cent, and determinants have a lower
     bound, so the steps end.
@@ -154,13 +161,14 @@ def apply_quality_rules(documents: DataFrame, *, doc_id: str = "doc_id", text: s
                              F.col(text).alias("text"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     own = F.to_json(F.struct("lang", "source"))
-    counted = saved(_with_counts(named, "text").withColumn("base_failed", failed).withColumn("group", own))
+    counted = saved(_with_counts(named, "text").withColumns(
+        {"base_failed": failed, "group": own, "part": F.monotonically_increasing_id() % _PARTS}))
     sizes = counted.where("not base_failed").groupBy("group").count()
     large = saved(sizes.where(F.col("count") >= min_group).select("group", F.lit(True).alias("large")))
     placed = saved(counted.join(large, "group", "left").withColumn(
         "group", F.when(F.col("large"), F.col("group")).otherwise("others")).drop("large"))
-    estimates = robust_estimates(placed.where("not base_failed").select("group", "x"))
-    judged = placed.join(estimates, "group", "left").withColumn("distance", F.sqrt(_distance()))
+    estimates = robust_estimates(placed.where("not base_failed").select("group", "part", "x"))
+    judged = _with_estimates(placed, estimates, "left").withColumn("distance", F.sqrt(_distance()))
     near = F.coalesce(F.col("distance") <= max_distance, F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & near).alias("kept"), "distance")
