@@ -18,6 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+TOLERANCE = 1e-6
+"""How much nearer another cluster's mean may be, in standard deviations."""
+
+
 def standardise(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column to mean 0 and population standard deviation 1 over all rows (constant columns to 0)."""
     stats = df.agg(*[F.avg(c).alias(f"m_{c}") for c in columns],
@@ -48,32 +52,38 @@ def _nearest(columns: Sequence[str], centres: dict[int, Sequence[float]]) -> Col
 
 
 def kmeans_fixed_point(df: DataFrame, columns: Sequence[str], k: int, *, seed: int = 11,
-                       max_rounds: int = 100) -> DataFrame:
-    """Add ``cluster`` (0..k-1) and ``distance`` (Euclidean, to the mean of the cluster's members)."""
+                       start: Sequence[Sequence[float]] | None = None) -> DataFrame:
+    """Add ``cluster`` (0..k-1) and ``distance`` (Euclidean, to the mean of the cluster's members).
+
+    Rounds go on until no point is more than ``TOLERANCE`` nearer to another
+    cluster's mean than to its own. Each earlier round lowers the sum of squared
+    distances, so they end. ``start`` replaces the fitted starting centres. With
+    fewer than ``k`` different points, the spare clusters stay empty.
+    """
     cols = list(columns)
-    vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(df)
-    model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(vec)
-    centres = {i: list(c) for i, c in enumerate(model.clusterCenters())}
-    current = df.withColumn("cluster", _nearest(cols, centres)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        rows = current.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-        centres = {r["cluster"]: [r[c] for c in cols] for r in rows}
-        if len(centres) < k:
-            # Re-seed each empty cluster with the point farthest from its own centre.
-            far = current.withColumn("_d", _own_distance(cols, centres)).orderBy(F.desc("_d")).limit(k - len(centres))
-            free = [i for i in range(k) if i not in centres]
-            for i, r in zip(free, far.collect()):
-                centres[i] = [r[c] for c in cols]
-        nxt = current.withColumn("_next", _nearest(cols, centres)).checkpoint(eager=True)
-        moved = nxt.filter(F.col("_next") != F.col("cluster")).limit(1).count()
-        current = nxt.drop("cluster").withColumnRenamed("_next", "cluster")
-        if moved == 0 and len(rows) == k:
-            break
-    return current.withColumn("distance", F.sqrt(_own_distance(cols, centres)))
+    points = df.checkpoint(eager=True)
+    if start is None:
+        vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(points)
+        start = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(vec).clusterCenters()
+    centres = {i: [float(v) for v in c] for i, c in enumerate(start)}
+    while True:
+        assigned = points.withColumn("cluster", _nearest(cols, centres))
+        rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
+        means = {r["cluster"]: [r[c] for c in cols] for r in rows}
+        measured = assigned.withColumn("distance", F.sqrt(_own_distance(cols, means)))
+        if not means:
+            return measured
+        free = [i for i in range(k) if i not in means]
+        # An empty cluster starts anew at a point that is far from its own centre.
+        far = measured.where(F.col("distance") > TOLERANCE).orderBy(F.desc("distance")).limit(len(free)).collect()
+        nearest = F.sqrt(F.least(*[_sq_dist(cols, c) for c in means.values()], F.lit(float("inf"))))
+        if not far and measured.where(F.col("distance") > nearest + TOLERANCE).isEmpty():
+            return measured
+        centres = means | {i: [r[c] for c in cols] for i, r in zip(free, far)}
 
 
 def _own_distance(columns: Sequence[str], centres: dict[int, Sequence[float]]) -> Column:
-    expr = None
+    expr = F.lit(None).cast("double") if not centres else None
     for i, c in centres.items():
         d = _sq_dist(columns, c)
         expr = F.when(F.col("cluster") == i, d) if expr is None else expr.when(F.col("cluster") == i, d)
