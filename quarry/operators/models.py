@@ -17,9 +17,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+HELD_OUT_FOLDS = 5
+"""One row in so many, by id, is held out of fitting."""
+
 
 def fit_and_score(features: DataFrame, id_col: str, label_col: str, numeric: Sequence[str],
-                  categorical: Sequence[str] = (), score_col: str = "score", folds: int = 5,
+                  categorical: Sequence[str] = (), score_col: str = "score", folds: int = HELD_OUT_FOLDS,
                   max_iter: int = 40, max_depth: int = 4, seed: int = 7) -> DataFrame:
     """Fit a boosted-tree classifier on labelled rows outside the held-out fold; score every row.
 

@@ -16,34 +16,29 @@ from pyspark.sql import functions as F
 from quarry.functions import status_is, to_date_lit
 from quarry.functions.keys import date_score_key, key_score
 from quarry.operators.dedupe import distinct_by_key
-from quarry.operators.models import fit_and_score
+from quarry.operators.models import HELD_OUT_FOLDS, fit_and_score
 from quarry.sources.tables import read_table
 
 REPORT_DATE = dt.date(2025, 1, 1)
 
 
-def _review_features(reviews: DataFrame, as_of) -> DataFrame:
+def _review_features(reviews: DataFrame) -> DataFrame:
     rev = distinct_by_key(reviews, "review_id", ["employee_id", "review_date", "performance_score", "goals_met",
                                                  "promotion_ready"])
     return rev.groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("review_count"),
         F.avg(F.col("performance_score").cast("double")).alias("mean_score"),
         F.min(F.col("performance_score").cast("double")).alias("min_score"),
         key_score(F.max(date_score_key("review_date", "performance_score"))).cast("double").alias("last_score"),
-        F.datediff(to_date_lit(as_of), F.max("review_date")).alias("days_since_review"),
-        F.datediff(F.max("review_date"), F.min("review_date")).alias("review_span_days"),
         F.avg(F.col("goals_met").cast("double")).alias("goals_met_share"),
         F.avg(F.col("promotion_ready").cast("double")).alias("ready_share"),
     )
 
 
-def _training_features(training: DataFrame, as_of) -> DataFrame:
+def _training_features(training: DataFrame) -> DataFrame:
     att = distinct_by_key(training, "training_id", ["employee_id", "completion_date", "passed", "score"])
     return att.groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("attempts"),
         F.avg(F.col("passed").cast("double")).alias("pass_share"),
         F.avg(F.col("score").cast("double")).alias("mean_training_score"),
-        F.datediff(to_date_lit(as_of), F.max("completion_date")).alias("days_since_training"),
     )
 
 
@@ -53,26 +48,25 @@ def attrition_scores(employees: DataFrame, reviews: DataFrame, training: DataFra
 
     Label: terminated (1) or active (0) by status; other statuses are scored
     but not fitted. Features never read status, termination date, names or
-    email: pay, hire date, department, title, manager span, review history and
-    training history.
+    email: pay, hire date, department, title, manager span, and mean results of
+    reviews and trainings. How many of these there are, and how long ago, is left
+    out: they stop when a person leaves, so they would tell who has gone.
     """
     emp = distinct_by_key(employees, "employee_id", ["hire_date", "job_title", "dept_id", "salary", "manager_id",
                                                      "status"])
     span = emp.groupBy(F.col("manager_id").alias("employee_id")).agg(F.count(F.lit(1)).alias("team_size"))
     label = (F.when(status_is("status", "terminated"), F.lit(1))
              .when(status_is("status", "active"), F.lit(0)))
-    feats = (emp.join(_review_features(reviews, as_of), "employee_id", "left")
-             .join(_training_features(training, as_of), "employee_id", "left")
+    feats = (emp.join(_review_features(reviews), "employee_id", "left")
+             .join(_training_features(training), "employee_id", "left")
              .join(span, "employee_id", "left")
              .select("employee_id", label.alias("label"), F.col("salary").cast("double").alias("salary"),
                      F.datediff(to_date_lit(as_of), F.col("hire_date")).alias("days_since_hire"),
                      F.coalesce("team_size", F.lit(0)).alias("team_size"),
-                     "review_count", "mean_score", "min_score", "last_score", "days_since_review",
-                     "review_span_days", "goals_met_share", "ready_share", "attempts", "pass_share",
-                     "mean_training_score", "days_since_training", "dept_id", "job_title"))
-    numeric = ["salary", "days_since_hire", "team_size", "review_count", "mean_score", "min_score", "last_score",
-               "days_since_review", "review_span_days", "goals_met_share", "ready_share", "attempts", "pass_share",
-               "mean_training_score", "days_since_training"]
+                     "mean_score", "min_score", "last_score", "goals_met_share", "ready_share", "pass_share",
+                     "mean_training_score", "dept_id", "job_title"))
+    numeric = ["salary", "days_since_hire", "team_size", "mean_score", "min_score", "last_score", "goals_met_share",
+               "ready_share", "pass_share", "mean_training_score"]
     return fit_and_score(feats, "employee_id", "label", numeric, ["dept_id"], score_col="attrition_score")
 
 
@@ -104,20 +98,24 @@ def training_pass_scores(training: DataFrame, employees: DataFrame, reviews: Dat
                          ) -> DataFrame:
     """Chance that a training attempt passes, from what is known before its score.
 
-    Features: the program, the employee's pay, tenure and review record, and
-    their earlier attempts (count and passes before this attempt's date).
+    Features: the program, the employee's pay and tenure, their reviews dated
+    before the attempt, and their earlier attempts: the count, and the passes
+    among those that are not held out of fitting.
     """
     att = distinct_by_key(training, "training_id", ["employee_id", "program_id", "completion_date", "passed"])
     emp = distinct_by_key(employees, "employee_id", ["hire_date", "salary", "dept_id"])
-    rev = distinct_by_key(reviews, "review_id", ["employee_id", "performance_score"]).groupBy("employee_id").agg(
+    rev = distinct_by_key(reviews, "review_id", ["employee_id", "review_date", "performance_score"])
+    earlier = att.select("training_id", "employee_id", "completion_date").join(rev, "employee_id").where(
+        "review_date < completion_date").groupBy("training_id").agg(
         F.avg(F.col("performance_score").cast("double")).alias("mean_score"),
         F.count(F.lit(1)).alias("review_count"))
     prior = Window.partitionBy("employee_id").orderBy("completion_date", "training_id").rowsBetween(
         Window.unboundedPreceding, -1)
+    known = F.when(F.col("training_id") % HELD_OUT_FOLDS != 0, F.col("passed").cast("int"))
     hist = att.select("training_id", F.count(F.lit(1)).over(prior).alias("prior_attempts"),
-                      F.sum(F.col("passed").cast("int")).over(prior).alias("prior_passes"))
-    prog = programs.select("program_id", "duration_hours", F.col("cost_per_employee").cast("double").alias("cost"))
-    j = (att.join(hist, "training_id").join(emp, "employee_id", "left").join(rev, "employee_id", "left")
+                      F.sum(known).over(prior).alias("prior_passes"))
+    prog = programs.select("program_id", "duration_hours", F.col("cost_per_employee").cast("double").alias("cost")).distinct()
+    j = (att.join(hist, "training_id").join(emp, "employee_id", "left").join(earlier, "training_id", "left")
          .join(prog, "program_id", "left"))
     feats = j.select(
         "training_id", F.col("passed").cast("int").alias("label"),
