@@ -23,6 +23,8 @@ WORKFORCE_FILES = {"departments": "hr_departments", "employees": "hr_employees",
                    "performance_reviews": "hr_performance_reviews", "training_programs": "hr_training_programs",
                    "employee_training": "hr_employee_training"}
 WORKFORCE_DATE_FORMATS = {"performance_reviews": "M/d/yyyy"}
+# Tables with free text, whose quoted fields may hold line breaks. Spark reads such a file in one task; it splits others.
+FREE_TEXT_TABLES = frozenset({"performance_reviews"})
 
 
 def load_csv_tables(spark: SparkSession, files: Mapping[str, str], table_specs: Mapping[str, str], namespace: str,
@@ -34,7 +36,8 @@ def load_csv_tables(spark: SparkSession, files: Mapping[str, str], table_specs:
     """
     date_formats = date_formats or {}
     for name, path in files.items():
-        df = read_csv_table(spark, path, spec(table_specs[name]), date_format=date_formats.get(name, "yyyy-MM-dd"))
+        df = read_csv_table(spark, path, spec(table_specs[name]), date_format=date_formats.get(name, "yyyy-MM-dd"),
+                            multiline=name in FREE_TEXT_TABLES)
         save_table(spark, df, namespace, name, location)
     return rows_loaded(spark, namespace, list(files))
 

@@ -54,6 +54,8 @@ WORKFORCE_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "high_performers": lambda t: workforce.high_performers(t["hr_employees"], t["hr_departments"],
                                                            t["hr_performance_reviews"], t["hr_employee_training"]),
     "salary_median": lambda t: workforce.salary_median(t["hr_employees"], t["hr_departments"]),
+    "salary_median_by_title": lambda t: workforce.salary_median(t["hr_employees"], t["hr_departments"],
+                                                                by=("dept_name", "job_title")),
 }
 
 
@@ -81,6 +83,17 @@ def workforce_report_suite(spark: SparkSession, tables: Tables, output_root: str
     return run_reports(spark, WORKFORCE_REPORTS, tables, output_root)
 
 
+def reports_on_loaded_tables(spark: SparkSession, output_root: str, *, sales_namespace: str = "sales",
+                             workforce_namespace: str = "workforce") -> DataFrame:
+    """Every sales and workforce report on the named tables that the loading jobs store: (report_name, row_count)."""
+    done = sales_report_suite(spark, tables_from_namespace(spark, sales_namespace, SALES_FILES), f"{output_root}/sales")
+    more = workforce_report_suite(spark, tables_from_namespace(spark, workforce_namespace, WORKFORCE_FILES),
+                                  f"{output_root}/workforce")
+    prefixed = [d.select(F.concat(F.lit(p), "report_name").alias("report_name"), F.col("rows_written").alias("row_count"))
+                for p, d in (("ec_", done), ("hr_", more))]
+    return prefixed[0].unionByName(prefixed[1])
+
+
 def run_sales_report_suite(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """All sales reports over a folder of tables, written under ``output_root`` (a fresh shared folder if unset)."""
     tables = {t: read_table(spark, tables_dir, t) for t in SALES_FILES.values()}

@@ -26,11 +26,25 @@ def save_table(spark: SparkSession, df: DataFrame, namespace: str, name: str, lo
     create_namespace(spark, namespace)
     path = f"{location.rstrip('/')}/{name}/load-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
+    point_table_at(spark, namespace, name, path)
     return path
 
 
+def point_table_at(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+    """Make ``namespace.name`` read the Parquet folder ``path``.
+
+    An existing table with the same columns only changes its location, so it is
+    there at every moment; one with other columns is created anew.
+    """
+    table = f"`{namespace}`.`{name}`"
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes == spark.read.parquet(path).dtypes:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+
+
 def rows_loaded(spark: SparkSession, namespace: str, names: Mapping[str, str] | list[str]) -> DataFrame:
     """One row per stored table: ``table_name`` and the rows it holds (read back from the catalog)."""
     frames = [spark.table(f"`{namespace}`.`{n}`").agg(F.count(F.lit(1)).alias("rows_loaded"))
