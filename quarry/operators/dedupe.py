@@ -35,10 +35,3 @@ def distinct_rows_by(df: DataFrame, key: str) -> DataFrame:
     shuffle satisfies it and also serves a following join on the key.
     """
     return df.repartition(key).distinct()
-
-
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows, optionally after projecting ``columns`` (distinct over the projection)."""
-    if columns is not None:
-        df = df.select(*columns)
-    return df.distinct()

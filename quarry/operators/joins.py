@@ -1,25 +1,13 @@
-"""Join helpers: size-checked broadcasts and the completed-order line join."""
+"""Completed orders and their lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quarry.functions import status_is
 from quarry.operators.dedupe import distinct_by_key
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after proving it has at most ``max_rows`` rows.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading after
-    ``max_rows + 1`` rows. A larger input is returned unhinted, so Spark plans a
-    shuffle join (or broadcasts on its own size statistics) instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def completed_orders(orders: DataFrame, columns: list[str] | tuple[str, ...] = ("order_id",)) -> DataFrame:
     """Distinct completed orders, projected to ``columns``.
 

@@ -35,7 +35,7 @@ from quarry.functions import (
     percent_ratio,
     truncated_mean,
 )
-from quarry.operators.dedupe import distinct_rows_by
+from quarry.operators.dedupe import distinct_by_key, distinct_rows_by
 from quarry.operators.joins import completed_lines, completed_orders
 from quarry.sources.tables import read_table
 
@@ -125,7 +125,7 @@ def top_products(products: DataFrame, order_items: DataFrame, orders: DataFrame,
     in a bounded top-k (``TakeOrderedAndProject``), not a full sort.
     """
     per = _product_line_totals(order_items, orders)
-    cat = products.select("product_id", "product_name", "category", "cost")
+    cat = distinct_by_key(products, "product_id", ["product_name", "category", "cost"])
     revenue = F.col("line_revenue").cast("decimal(20,2)")
     profit = (F.col("line_revenue") - F.col("cost") * F.col("priced_units")).cast("decimal(20,2)")
     out = per.join(cat, "product_id").select(
@@ -203,7 +203,7 @@ def category_performance(products: DataFrame, order_items: DataFrame, orders: Da
     revenue last; it runs over one row per category.
     """
     per = _product_line_totals(order_items, orders)
-    cat = products.select("product_id", "category", "cost")
+    cat = distinct_by_key(products, "product_id", ["category", "cost"])
     joined = per.join(cat, "product_id")
     by_cat = joined.groupBy("category").agg(
         F.count(F.lit(1)).alias("product_count"),

@@ -82,7 +82,7 @@ def basket_size_by_month(orders: DataFrame, order_items: DataFrame) -> DataFrame
 def monthly_category_revenue(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and line revenue of completed orders per month and category as stored."""
     lines = completed_lines(order_items, orders, order_columns=("order_date",))
-    joined = lines.join(products.select("product_id", "category"), "product_id")
+    joined = lines.join(distinct_by_key(products, "product_id", ["category"]), "product_id")
     per_order = joined.groupBy(month_key("order_date").alias("month"), "category", "order_id").agg(
         F.sum("quantity").alias("_u"), F.sum(F.col("quantity") * F.col("unit_price")).alias("_r"))
     out = per_order.groupBy("month", "category").agg(
@@ -133,7 +133,7 @@ def top_products_per_category(products: DataFrame, order_items: DataFrame, order
     product lets Spark keep at most ``n`` rows per category before the exchange.
     """
     per = _product_line_totals(order_items, orders).select("product_id", "line_revenue")
-    joined = per.join(products.select("product_id", "product_name", "category"), "product_id")
+    joined = per.join(distinct_by_key(products, "product_id", ["product_name", "category"]), "product_id")
     w = Window.partitionBy("category").orderBy(F.desc_nulls_last("line_revenue"), F.asc("product_id"))
     ranked = joined.withColumn("rank_in_category", F.row_number().over(w)).filter(F.col("rank_in_category") <= n)
     return ranked.select(
@@ -230,7 +230,7 @@ def order_status_by_month(orders: DataFrame) -> DataFrame:
 def supplier_performance(products: DataFrame, order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per supplier: products sold, units, line revenue and profit in completed orders."""
     per = _product_line_totals(order_items, orders)
-    joined = per.join(products.select("product_id", "supplier_id", "cost"), "product_id")
+    joined = per.join(distinct_by_key(products, "product_id", ["supplier_id", "cost"]), "product_id")
     profit = F.col("line_revenue") - F.col("cost") * F.col("priced_units")
     out = joined.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("product_count"),
@@ -248,7 +248,7 @@ def price_realization(products: DataFrame, order_items: DataFrame, orders: DataF
     per = lines.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum(F.col("quantity") * F.col("unit_price")).alias("_value"))
-    joined = per.join(products.select("product_id", F.col("price").alias("list_price")), "product_id")
+    joined = per.join(distinct_by_key(products, "product_id", ["price"]).withColumnRenamed("price", "list_price"), "product_id")
     realized = exact_mean("_value", "units", 6, total_type="decimal(28,2)")
     out = joined.select("product_id", "list_price", "units", realized.alias("realized_price"))
     gap = (F.col("list_price") - F.col("realized_price")) * F.lit(100).cast("decimal(3,0)")
@@ -314,7 +314,7 @@ def category_margin_trend(products: DataFrame, order_items: DataFrame, orders: D
         F.col("order_date").isNotNull())
     per = lines.groupBy("product_id", month_key("order_date").alias("month")).agg(
         F.sum("quantity").alias("_units"), F.sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"))
-    by_cat = per.join(products.select("product_id", "category", "cost"), "product_id").groupBy(
+    by_cat = per.join(distinct_by_key(products, "product_id", ["category", "cost"]), "product_id").groupBy(
         "month", "category").agg(
         F.sum("_units").cast("bigint").alias("units_sold"),
         F.sum("_revenue").alias("_revenue"),
@@ -378,7 +378,7 @@ def category_return_rate(products: DataFrame, order_items: DataFrame, orders: Da
         o, "order_id").dropDuplicates(["order_id", "order_item_id"])
     per = lines.groupBy("product_id", (F.col("_s") == "returned").alias("_returned")).agg(
         F.sum("quantity").alias("_units"), F.sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"))
-    joined = per.join(products.select("product_id", "category"), "product_id")
+    joined = per.join(distinct_by_key(products, "product_id", ["category"]), "product_id")
     returned = F.col("_returned")
     by_cat = joined.groupBy("category").agg(
         F.sum("_units").cast("bigint").alias("gross_units"),
@@ -475,7 +475,7 @@ def repeat_rate_by_first_category(orders: DataFrame, order_items: DataFrame, pro
     repeated = F.coalesce(F.datediff("_second", "_first") <= days, F.lit(False))
     firsts = per.select("order_id", "customer_id", repeated.alias("_repeat"))
     lines = order_items.select("order_id", "product_id").join(firsts, "order_id")
-    cats = lines.join(products.select("product_id", "category"), "product_id").select(
+    cats = lines.join(distinct_by_key(products, "product_id", ["category"]), "product_id").select(
         "customer_id", "category", "_repeat").distinct()
     out = cats.groupBy("category").agg(
         F.count(F.lit(1)).alias("first_buyers"), F.count_if("_repeat").alias("repeat_buyers"))

@@ -1,7 +1,7 @@
 -- Active, reviewed staff with tenure, latest score, passed attempts and a performance category.
 WITH e AS (SELECT DISTINCT * FROM hr_employees WHERE lower(rtrim(status)) = 'active'),
 r AS (SELECT DISTINCT * FROM hr_performance_reviews),
-l AS (SELECT * FROM r WHERE review_date = (SELECT max(review_date) FROM r r2 WHERE r2.employee_id = r.employee_id)),
+l AS (SELECT * FROM r QUALIFY rank() OVER (PARTITION BY employee_id ORDER BY review_date DESC) = 1),
 t AS (SELECT employee_id, count(*) AS n FROM (SELECT DISTINCT * FROM hr_employee_training) WHERE passed GROUP BY employee_id)
 SELECT e.employee_id, coalesce(e.first_name, '') || ' ' || coalesce(e.last_name, '') AS employee_name, e.job_title, d.dept_name,
        e.hire_date, CAST(date_diff('day', e.hire_date, DATE '2025-01-01') AS INTEGER) AS days_tenure,

@@ -31,7 +31,7 @@ from quarry.functions import (
 )
 from quarry.operators.dedupe import distinct_by_key
 from quarry.operators.stats import exact_median, salary_spread
-from quarry.operators.window import below_ladder, latest_with_previous
+from quarry.operators.window import below_ladder, latest_rows, latest_with_previous
 from quarry.sources.tables import read_table
 
 REPORT_DATE = dt.date(2025, 1, 1)
@@ -106,7 +106,7 @@ def turnover(departments: DataFrame, employees: DataFrame, risk=RISK_LEVELS, emp
 
 def _active_with_department(employees: DataFrame, departments: DataFrame, *columns: str) -> DataFrame:
     emp = _active(_employees(employees, "dept_id", "status", *columns))
-    return emp.join(departments.select("dept_id", "dept_name"), "dept_id")
+    return emp.join(departments.select("dept_id", "dept_name").distinct(), "dept_id")
 
 
 def salary_by_title(employees: DataFrame, departments: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def training_effectiveness(programs: DataFrame, training: DataFrame) -> DataFram
         F.count("score").alias("_n"),
         F.count_if(F.col("passed")).alias("passed_count"),
     )
-    joined = per.join(programs.select("program_id", "program_name", "cost_per_employee"), "program_id")
+    joined = per.join(programs.select("program_id", "program_name", "cost_per_employee").distinct(), "program_id")
     invest = (F.col("cost_per_employee") * F.col("participants")).cast("decimal(20,2)")
     out = joined.select(
         "program_id",
@@ -290,7 +290,7 @@ def hiring(employees: DataFrame, departments: DataFrame, by: str = "year") -> Da
     Employees of any status; those without a matching department drop out.
     """
     emp = _employees(employees, "hire_date", "dept_id", "salary").join(
-        departments.select("dept_id", "dept_name"), "dept_id")
+        departments.select("dept_id", "dept_name").distinct(), "dept_id")
     keys = [F.year("hire_date").cast("int").alias("hire_year")]
     if by == "month_department":
         keys.append(F.month("hire_date").cast("int").alias("hire_month"))
@@ -318,7 +318,7 @@ def high_performers(employees: DataFrame, departments: DataFrame, reviews: DataF
     emp = _active_with_department(employees, departments, "first_name", "last_name", "job_title", "hire_date")
     rev = _reviews(reviews, "employee_id", "review_date", "performance_score", "promotion_ready")
     joined = rev.join(emp, "employee_id")
-    latest = latest_with_previous(joined, "employee_id", "review_date", "review_id", "performance_score")
+    latest = latest_rows(joined, "employee_id", "review_date").where("review_date IS NOT NULL")
     passed = _attempts(training, "employee_id", "passed").filter(F.col("passed")).groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("training_programs_completed"))
     out = latest.join(passed, "employee_id", "left")
