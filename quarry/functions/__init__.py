@@ -5,13 +5,11 @@ from quarry.functions.text import (
     concat_strict,
     full_name,
     label_order,
-    percent_label,
     status_is,
     status_norm,
 )
 from quarry.functions.numeric import (
     exact_mean,
-    exact_ratio,
     percent_of,
     percent_ratio,
     ladder,
@@ -30,11 +28,9 @@ __all__ = [
     "concat_strict",
     "full_name",
     "label_order",
-    "percent_label",
     "status_is",
     "status_norm",
     "exact_mean",
-    "exact_ratio",
     "percent_of",
     "percent_ratio",
     "ladder",

@@ -20,20 +20,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_ratio(numerator: Column | str, denominator: Column | str, scale: int, *,
-                precision: int = 18, operand_type: str = "decimal(20,2)") -> Column:
-    """``numerator / denominator`` rounded half away from zero to ``scale`` decimals.
-
-    NULL when either side is NULL or the denominator is 0 (``try_divide``), so a
-    zero divisor never aborts a query. Both operands are narrowed to
-    ``operand_type`` so the quotient keeps at least 14 decimals before the single
-    rounding.
-    """
-    num = _col(numerator).cast(operand_type)
-    den = _col(denominator).cast(operand_type)
-    return F.try_divide(num, den).cast(DecimalType(precision, scale))
-
-
 def exact_mean(total: Column | str, count: Column | str, scale: int, *, precision: int = 18,
                total_type: str = "decimal(20,2)") -> Column:
     """Mean ``total / count`` of a decimal sum over an integer count, rounded once.

@@ -42,19 +42,6 @@ def full_name(first: Column | str = "first_name", last: Column | str = "last_nam
     return concat_lenient(first, F.lit(" "), last)
 
 
-def percent_label(value: Column | str, *, null_label: str | None = None) -> Column:
-    """A fixed-scale decimal written as plain digits followed by ``%``.
-
-    Casting a decimal to text keeps its scale and adds no thousands separators
-    (unlike ``format_number``), so ``decimal(18,2)`` 1900 becomes ``1900.00%``.
-    When ``null_label`` is given, NULL values become that label instead of NULL.
-    """
-    text = F.concat(_col(value).cast("string"), F.lit("%"))
-    if null_label is not None:
-        return F.coalesce(text, F.lit(null_label))
-    return text
-
-
 def label_order(label: Column | str, labels: Sequence[str]) -> Column:
     """Position of a label in a business order, for sorting; unknown labels sort last."""
     expr = None

@@ -24,7 +24,6 @@ from quarry.functions import (
     full_name,
     label_order,
     ladder,
-    percent_label,
     percent_of,
     status_is,
     to_date_lit,

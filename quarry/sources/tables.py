@@ -33,8 +33,8 @@ def conform_schema(df: DataFrame, table: TableSpec) -> DataFrame:
     """Select the declared columns in declared order, cast to the declared types.
 
     Casts that are already satisfied are removed by the optimizer, so a conforming
-    input costs nothing. A missing column is an error unless the spec declares a
-    default for it (see ``with_column_default``).
+    input costs nothing. A missing column takes the default that the spec
+    declares for it, or is an error without one.
     """
     present = set(df.columns)
     cols = []
@@ -46,14 +46,3 @@ def conform_schema(df: DataFrame, table: TableSpec) -> DataFrame:
         else:
             raise ValueError(f"{table.name}: column {name!r} is missing and has no default")
     return df.select(*cols)
-
-
-def with_column_default(df: DataFrame, column: str, value: object, dtype: str | None = None) -> DataFrame:
-    """Supply ``value`` for ``column`` when the input lacks that column.
-
-    A column that is present is left alone, so an explicit NULL stays NULL.
-    """
-    if column in df.columns:
-        return df
-    lit = F.lit(value)
-    return df.withColumn(column, lit.cast(dtype) if dtype else lit)
