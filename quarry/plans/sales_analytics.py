@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import (
@@ -26,7 +26,7 @@ from quarry.functions import (
 )
 from quarry.functions.keys import date_id_key, key_id
 from quarry.operators.dedupe import distinct_by_key, distinct_rows_by
-from quarry.operators.joins import completed_lines, completed_orders
+from quarry.operators.joins import completed_lines, completed_orders, frequent_keys, join_spread
 from quarry.plans.sales import REPORT_DATE, _product_line_totals
 from quarry.sources.tables import read_table
 
@@ -82,7 +82,8 @@ def basket_size_by_month(orders: DataFrame, order_items: DataFrame) -> DataFrame
 def monthly_category_revenue(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and line revenue of completed orders per month and category as stored."""
     lines = completed_lines(order_items, orders, order_columns=("order_date",))
-    joined = lines.join(distinct_by_key(products, "product_id", ["category"]), "product_id")
+    joined = join_spread(lines, distinct_by_key(products, "product_id", ["category"]), "product_id", "order_id",
+                         frequent_keys(order_items, "product_id"))
     per_order = joined.groupBy(month_key("order_date").alias("month"), "category", "order_id").agg(
         F.sum("quantity").alias("_u"), F.sum(F.col("quantity") * F.col("unit_price")).alias("_r"))
     out = per_order.groupBy("month", "category").agg(
@@ -199,7 +200,7 @@ def product_pairs(orders: DataFrame, order_items: DataFrame, min_orders: int = 2
     """Pairs of products bought together in at least ``min_orders`` completed orders.
 
     Only products that are themselves in ``min_orders`` orders can form such a
-    pair, so lines of rarer products are dropped (a semi join against the
+    pair, so lines of rarer products are dropped (a join with the
     frequent set) before the self-join on ``order_id`` builds pairs within each
     order. Pair counts are partially aggregated before their shuffle.
     """
@@ -207,7 +208,7 @@ def product_pairs(orders: DataFrame, order_items: DataFrame, min_orders: int = 2
     contains = lines.select("order_id", "product_id").dropDuplicates(["order_id", "product_id"])
     counts = contains.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     frequent = counts.filter(F.col("orders") >= min_orders).select("product_id")
-    kept = contains.join(frequent, "product_id", "left_semi")
+    kept = join_spread(contains, frequent, "product_id", "order_id", frequent_keys(order_items, "product_id"))
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
@@ -256,10 +257,14 @@ def price_realization(products: DataFrame, order_items: DataFrame, orders: DataF
     return out.withColumn("discount_pct", discount).orderBy("product_id")
 
 
+def email_key(email: str) -> Column:
+    """An email address in lower case without surrounding white space."""
+    return F.lower(F.regexp_replace(F.col(email), r"(?U)^\s+|\s+$", ""))
+
+
 def shared_emails(customers: DataFrame) -> DataFrame:
     """Email addresses held by two or more customer ids, ignoring case and surrounding white space."""
-    key = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
-    pairs = customers.select(key.alias("email_key"), "customer_id").filter(
+    pairs = customers.select(email_key("email").alias("email_key"), "customer_id").filter(
         F.col("email_key").isNotNull() & (F.col("email_key") != "")).dropDuplicates()
     out = pairs.groupBy("email_key").agg(F.count(F.lit(1)).alias("customer_count")).filter(
         F.col("customer_count") >= 2)
@@ -475,7 +480,8 @@ def repeat_rate_by_first_category(orders: DataFrame, order_items: DataFrame, pro
     repeated = F.coalesce(F.datediff("_second", "_first") <= days, F.lit(False))
     firsts = per.select("order_id", "customer_id", repeated.alias("_repeat"))
     lines = order_items.select("order_id", "product_id").join(firsts, "order_id")
-    cats = lines.join(distinct_by_key(products, "product_id", ["category"]), "product_id").select(
+    cats = join_spread(lines, distinct_by_key(products, "product_id", ["category"]), "product_id", "order_id",
+                       frequent_keys(order_items, "product_id")).select(
         "customer_id", "category", "_repeat").distinct()
     out = cats.groupBy("category").agg(
         F.count(F.lit(1)).alias("first_buyers"), F.count_if("_repeat").alias("repeat_buyers"))

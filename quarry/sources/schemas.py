@@ -1,4 +1,4 @@
-"""Declared schemas of the nine sales and workforce tables.
+"""Declared schemas of the nine sales and workforce tables and of the job history.
 
 Each spec records the column types, the key, the columns that must never be
 NULL, declared text lengths, defaults, documented value ranges and references
@@ -127,7 +127,15 @@ _WORKFORCE = (
     ),
 )
 
-TABLES: dict[str, TableSpec] = {t.name: t for t in _SALES + _WORKFORCE}
+# Recorded job changes: a NULL title, department, manager or salary means "as before".
+_JOB_HISTORY = TableSpec(
+    name="hr_job_history",
+    columns=(("change_id", LongType()), ("employee_id", LongType()), ("effective_date", DateType()),
+             ("job_title", StringType()), ("dept_id", LongType()), ("manager_id", LongType()), ("salary", _money)),
+    key="change_id",
+)
+
+TABLES: dict[str, TableSpec] = {t.name: t for t in (*_SALES, *_WORKFORCE, _JOB_HISTORY)}
 SALES_TABLES = tuple(t.name for t in _SALES)
 WORKFORCE_TABLES = tuple(t.name for t in _WORKFORCE)
 

@@ -47,3 +47,25 @@ def test_forecast_beats_flat_guess_on_held_back_year(spark, sf_dir):
     err_model = sum(abs(got[m] - actual[m]) for m in actual)
     err_flat = sum(abs(flat - actual[m]) for m in actual)
     assert err_model < err_flat
+
+
+def test_customer_forecast_finds_the_big_spenders_without_later_orders(spark, sf_dir):
+    orders = spark.read.parquet(f"{sf_dir}/ec_orders.parquet")
+    got = {r[0]: r[1] for r in sales_models.customer_value_forecast(orders).collect()}
+    before = orders.where("order_date < '2024-01-01'")
+    again = {r[0]: r[1] for r in sales_models.customer_value_forecast(before).collect()}
+    assert got.keys() == again.keys() and all(math.isclose(got[c], again[c], rel_tol=1e-6, abs_tol=1e-6) for c in got)
+    spent = {r[0]: float(r[1] or 0) for r in orders.distinct().where(
+        "lower(rtrim(status)) = 'completed' and year(order_date) = 2024").groupBy("customer_id").sum("total_amount").collect()}
+    real = [spent.get(c, 0.0) for c in sorted(got, key=lambda c: (-got[c], c))]
+    top = real[: math.ceil(len(real) / 10)]
+    assert sum(top) / len(top) >= 2 * sum(real) / len(real)
+    assert 0.7 * sum(real) <= sum(got.values()) <= 1.3 * sum(real)
+    assert min(got.values()) >= 0
+
+
+def test_customer_forecast_without_an_earlier_year(spark, sf_dir):
+    orders = spark.read.parquet(f"{sf_dir}/ec_orders.parquet")
+    assert sales_models.customer_value_forecast(orders.limit(0)).count() == 0
+    assert sales_models.customer_value_forecast(orders.where("year(order_date) = 2023")).where(
+        "predicted_spend is null or predicted_spend < 0").isEmpty()
