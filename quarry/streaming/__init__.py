@@ -3,11 +3,8 @@
 Every job keeps its progress and state in a checkpoint folder, so stopping and
 restarting it, any number of times, neither loses nor doubles rows. Repeated
 copies of a key are dropped by streaming de-duplication (state kept per key,
-across all batches). Result tables are written by ``foreachBatch`` in a way
-that a replayed batch reproduces exactly: whole-table results are overwritten,
-per-batch outputs go to their own ``batch_id=<n>`` folder.
-
-For long-running deployments set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider so
-de-duplication state lives off-heap and scales with the number of keys.
+across all batches). Outputs are written by ``foreachBatch`` to one
+``batch_id=<n>`` folder per batch, which a replayed batch reproduces exactly.
+Running totals write only the rows that changed; ``common.current_rows`` reads
+them as one table. State is kept in RocksDB, off the executors' heap.
 """

@@ -6,26 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import percent_of
-from quarry.streaming.common import read_stream, start
+from quarry.streaming.common import read_stream, start, write_batch_folder
 
 
 def training_pass_rate_stream(spark: SparkSession, source: str, programs: DataFrame, result_path: str,
                               checkpoint: str, *, max_files_per_trigger: int | None = None,
                               available_now: bool = True):
-    """Attempts, passes and pass rate per program, kept current as attempts arrive (copies count once)."""
+    """Attempts, passes and pass rate per program, kept current as attempts arrive (copies count once).
+
+    Each batch writes the programs that changed, to be read by ``current_rows``.
+    """
     attempts = read_stream(spark, source, "hr_employee_training", max_files_per_trigger).dropDuplicates(
         ["training_id"])
     agg = attempts.groupBy("program_id").agg(F.count(F.lit(1)).alias("attempts"),
                                             F.count_if(F.col("passed")).alias("passes"))
-    names = programs.select("program_id", "program_name")
+    names = programs.select("program_id", "program_name").distinct()
 
     def finish(df: DataFrame, batch_id: int) -> None:
         out = df.join(names, "program_id", "left").select(
             "program_id", "program_name", "attempts", "passes",
             percent_of("passes", "attempts", 2).alias("pass_rate"))
-        out.write.mode("overwrite").parquet(result_path)
+        write_batch_folder(out, result_path, batch_id)
 
-    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(finish)
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(finish)
     return start(writer, available_now=available_now)
 
 
@@ -35,7 +38,8 @@ def latest_review_stream(spark: SparkSession, source: str, table_path: str, chec
 
     The latest review is the maximum of (review_date, review_id) per employee,
     held in the state store, so an older review arriving later never replaces
-    a newer one. Each batch rewrites the table from that state.
+    a newer one. Each batch writes the employees whose reviews arrived in it, to
+    be read by ``current_rows``.
     """
     reviews = read_stream(spark, source, "hr_performance_reviews", max_files_per_trigger).dropDuplicates(
         ["review_id"])
@@ -43,8 +47,8 @@ def latest_review_stream(spark: SparkSession, source: str, table_path: str, chec
         F.max(F.struct("review_date", "review_id", "performance_score", "promotion_ready")).alias("r"))
 
     def finish(df: DataFrame, batch_id: int) -> None:
-        df.select("employee_id", "r.review_id", "r.review_date", "r.performance_score", "r.promotion_ready"
-                  ).write.mode("overwrite").parquet(table_path)
+        latest = df.select("employee_id", "r.review_id", "r.review_date", "r.performance_score", "r.promotion_ready")
+        write_batch_folder(latest, table_path, batch_id)
 
-    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(finish)
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(finish)
     return start(writer, available_now=available_now)
