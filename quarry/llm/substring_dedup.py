@@ -99,7 +99,7 @@ def _cut(ids: np.ndarray, keys: np.ndarray, texts: list[str], length: int, bucke
     sent = np.flatnonzero(travels)
     sent = sent[np.argsort(bucket[sent], kind="stable")]
     at = np.flatnonzero(np.r_[True, np.diff(bucket[sent]) != 0])
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=3).compress
     packed = [pack(b" ".join([pieces[k] for k in sent[a:b].tolist()])) for a, b in zip(at, [*at[1:], len(sent)], strict=True)]
     yield _rows(bucket[sent[at]], [ids[doc[sent]], keys[doc[sent]], place[sent].astype(np.int32),
                                    windows[sent].astype(np.int32)], packed, at)
@@ -199,13 +199,22 @@ def remove_repeated_passages(documents: DataFrame, *, doc_id: str = "doc_id", te
     spans = repeated_spans(documents, doc_id=doc_id, text=text, window_words=window_words, buckets=buckets)
     by_text = spans.groupBy("doc_id", "text_hash").agg(F.collect_list("start").alias("starts"),
                                                        F.collect_list("end").alias("ends"))
-    own = documents.select(F.col(doc_id).alias("doc_id"), F.hash(text).alias("text_hash"), F.col(text).alias("text"))
+
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        return texts.map(lambda t: pack(t.encode()), na_action="ignore")
+
+    # Every text crosses the network to meet its spans; packed one by one, they take two thirds of Spark's own form.
+    own = documents.select(F.col(doc_id).alias("doc_id"), F.hash(text).alias("text_hash"),
+                           packed(F.col(text)).alias("packed"))
 
     @F.pandas_udf("n_words long, n_removed long, text string")
     def kept(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        unpack = zstandard.ZstdDecompressor().decompress
         rows = []
         for value, a, b in zip(texts, starts, ends, strict=True):
-            words = spaced_words(value)
+            words = unpack(value).split() if value else []
             total = len(words)
             if a is not None:
                 change = np.bincount(a, minlength=total + 1) - np.bincount(b, minlength=total + 1)
@@ -213,7 +222,7 @@ def remove_repeated_passages(documents: DataFrame, *, doc_id: str = "doc_id", te
             rows.append((total, total - len(words), b" ".join(words).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
-    return own.join(by_text, ["doc_id", "text_hash"], "left").select("doc_id", kept("text", "starts", "ends").alias("k")).select(
+    return own.join(by_text, ["doc_id", "text_hash"], "left").select("doc_id", kept("packed", "starts", "ends").alias("k")).select(
         "doc_id", "k.*")
 
 
