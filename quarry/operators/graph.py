@@ -5,6 +5,8 @@ per Spark job, every round replaces each pointer by its target's pointer, so a
 chain of length L is resolved in about log2(L) rounds, each one join over the
 still-open rows. Lineage is cut every round with a reliable ``checkpoint()`` in
 the shared checkpoint folder, so a lost executor replays at most one round.
+Pointers gather on the few people at the top; joins deal the rows that point at
+such a person out to several tasks.
 
 Loops (two managers managing each other) never reach a top: a round that
 resolves nothing proves every open row is caught in or behind a loop.
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import frequent_keys, join_spread
 from quarry.session import checkpoint_root
 
 
@@ -26,7 +29,8 @@ def _edges(employees: DataFrame) -> DataFrame:
     """Distinct (employee_id, manager_id) with a flag telling whether the manager exists."""
     emp = employees.select("employee_id", "manager_id").dropDuplicates(["employee_id"])
     ids = emp.select(F.col("employee_id").alias("manager_id"), F.lit(True).alias("_known"))
-    return emp.join(ids, "manager_id", "left").select(
+    busy = frequent_keys(employees, "manager_id")
+    return join_spread(emp, ids, "manager_id", "employee_id", busy, "left").select(
         "employee_id", "manager_id", F.coalesce("_known", F.lit(False)).alias("manager_known"))
 
 
@@ -53,7 +57,8 @@ def reporting_chain(spark: SparkSession, employees: DataFrame) -> DataFrame:
         # Rows whose pointer lands on a resolved employee resolve now.
         target_done = resolved.select(F.col("employee_id").alias("nxt"), F.col("top_id").alias("_top"),
                                       F.col("depth").alias("_depth"), F.col("chain_status").alias("_status"))
-        hit = open_.join(target_done, "nxt")
+        busy = frequent_keys(open_, "nxt")
+        hit = join_spread(open_, target_done, "nxt", "employee_id", busy)
         newly = _cut(hit.select("employee_id", F.col("_top").alias("top_id"),
                                 (F.col("dist") + F.col("_depth")).alias("depth"),
                                 F.col("_status").alias("chain_status")))
@@ -62,7 +67,7 @@ def reporting_chain(spark: SparkSession, employees: DataFrame) -> DataFrame:
         resolved = _cut(resolved.unionByName(newly))
         still = open_.join(newly.select("employee_id"), "employee_id", "left_anti")
         jump = open_.select(F.col("employee_id").alias("nxt"), F.col("nxt").alias("_nxt"), F.col("dist").alias("_dist"))
-        open_ = _cut(still.join(jump, "nxt").select(
+        open_ = _cut(join_spread(still, jump, "nxt", "employee_id", busy).select(
             "employee_id", F.col("_nxt").alias("nxt"), (F.col("dist") + F.col("_dist")).alias("dist")))
     looped = open_.select("employee_id", F.lit(None).cast("bigint").alias("top_id"),
                           F.lit(None).cast("int").alias("depth"), F.lit("loop").alias("chain_status"))
@@ -126,12 +131,15 @@ def total_reports(spark: SparkSession, employees: DataFrame) -> DataFrame:
     direct = parent.groupBy(F.col("p").alias("employee_id")).agg(F.count(F.lit(1)).alias("c"))
     state = _cut(e.select("employee_id").join(parent, "employee_id", "left").join(direct, "employee_id", "left")
                  .select("employee_id", "p", F.coalesce("c", F.lit(0)).cast("bigint").alias("c")))
-    while not state.filter(F.col("p").isNotNull()).isEmpty():
-        contrib = state.filter(F.col("p").isNotNull()).groupBy(F.col("p").alias("employee_id")).agg(
-            F.sum("c").alias("_add"))
+    while not (climbing := state.filter(F.col("p").isNotNull())).isEmpty():
+        contrib = climbing.groupBy(F.col("p").alias("employee_id")).agg(F.sum("c").alias("_add"))
         look = state.select(F.col("employee_id").alias("p"), F.col("p").alias("_pp"))
-        state = _cut(state.join(contrib, "employee_id", "left").join(look, "p", "left").select(
-            "employee_id", F.col("_pp").alias("p"), (F.col("c") + F.coalesce("_add", F.lit(0))).alias("c")))
+        # Whoever has reached the top has no pointer left to follow and only takes part in the sums.
+        arrived = state.filter(F.col("p").isNull()).select("employee_id", "p", "c")
+        moved = join_spread(climbing, look, "p", "employee_id", frequent_keys(climbing, "p")).select(
+            "employee_id", F.col("_pp").alias("p"), "c").unionByName(arrived)
+        state = _cut(moved.join(contrib, "employee_id", "left").select(
+            "employee_id", "p", (F.col("c") + F.coalesce("_add", F.lit(0))).alias("c")))
     direct_all = e.filter(F.col("manager_known") & (F.col("manager_id") != F.col("employee_id"))).groupBy(
         F.col("manager_id").alias("employee_id")).agg(F.count(F.lit(1)).alias("direct_reports"))
     out = direct_all.join(state, "employee_id").join(cycle_total, "employee_id", "left")
