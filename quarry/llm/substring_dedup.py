@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.words import WordHashes, spaced_words, window_hashes
 
-_GROUP_CHARS = 8_000_000
+_GROUP_CHARS = 4_000_000
 _MINIMISER_WORDS = 3
 _HASHES = WordHashes()
 _SENT = pa.schema([("bucket", pa.int32()), ("doc_id", pa.list_(pa.int64())), ("text_hash", pa.list_(pa.int32())),
