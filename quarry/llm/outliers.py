@@ -6,6 +6,10 @@ quartiles, every step keeps the three quarters of a group's documents that lie n
 covariance from them again, until no group's determinant falls. A document is rejected if its Mahalanobis distance is
 large.
 
+A few documents tell little about their group's covariance. So the common covariance of documents around their own
+group's median is weighted in as if it came from a fixed number of further documents: it steadies small groups and hardly
+moves large ones. Centres are always a group's own.
+
 A step sends one row of sums per group and distance bin, so a group may hold any share of the corpus.
 """
 
@@ -30,12 +34,17 @@ _HASHES = WordHashes()
 STATISTICS = {"word_length": 0.05, "symbols": 0.15, "upper_case": 0.05, "repeated_words": 0.1, "repeated_lines": 0.1}
 _WIDTH = len(STATISTICS)
 _PAIRS = list(combinations_with_replacement(range(_WIDTH), 2))
+_FLOOR = np.diag(np.array(list(STATISTICS.values())) ** 2)
 _KEPT_SHARE = 0.75
 #: Covariance of a normal distribution in five dimensions over that of its nearest three quarters.
 _CONSISTENCY = 1.42
 _MIN_FALL = 0.01
-#: Parts that a group's documents are dealt into when they meet their estimate, so that no task gets a whole group.
+#: Documents that the common covariance counts for in each group's own.
+_COMMON_WEIGHT = 50
+#: Parts that a group's documents are dealt into when they meet their estimate, so that no task gets a whole large group.
+#: A group too small to load a task stays in one part, which saves copies of its estimate. Results don't depend on either.
 _PARTS = 64
+_DEALT_FROM = 200
 
 
 def base_counts(text: str | None) -> tuple[int, int, int, int, int]:
@@ -80,15 +89,22 @@ def _distance(x: str = "x") -> Column:
     return F.greatest(sum(terms[1:], terms[0]), F.lit(0.0))
 
 
-def _estimate_rows(sums: pd.DataFrame) -> pd.DataFrame:
+def _matrix(packed: list[float]) -> np.ndarray:
+    full = np.zeros((_WIDTH, _WIDTH))
+    for (i, j), value in zip(_PAIRS, packed, strict=True):
+        full[i, j] = full[j, i] = value
+    return full
+
+
+def _estimate_rows(sums: pd.DataFrame, common: np.ndarray | None) -> pd.DataFrame:
     """Centre, packed precision matrix and log determinant from counts, sums and sums of products."""
-    floor = np.diag(np.array(list(STATISTICS.values())) ** 2)
     rows = []
-    for n, first, second in zip(sums["n"], sums["first"], sums["second"], strict=True):
-        centre, products = np.asarray(first, float) / n, np.zeros((_WIDTH, _WIDTH))
-        for (i, j), value in zip(_PAIRS, second, strict=True):
-            products[i, j] = products[j, i] = value / n
-        spread = _CONSISTENCY * (products - np.outer(centre, centre)) + floor
+    for n, size, first, second in zip(sums["n"], sums["size"], sums["first"], sums["second"], strict=True):
+        centre = np.asarray(first, float) / n
+        spread = _CONSISTENCY * (_matrix(second) / n - np.outer(centre, centre))
+        if common is not None:
+            spread = (size * spread + _COMMON_WEIGHT * common) / (size + _COMMON_WEIGHT)
+        spread += _FLOOR
         inverse = np.linalg.inv(spread)
         rows.append((centre.tolist(), [inverse[i, j] for i, j in _PAIRS], float(np.linalg.slogdet(spread)[1])))
     return pd.DataFrame(rows, columns=["centre", "precision", "log_det"])
@@ -98,27 +114,30 @@ _ESTIMATE = "centre array<double>, precision array<double>, log_det double"
 
 
 def _with_estimates(points: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
-    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_PARTS - 1).cast("long")))
-    return points.join(estimates.select("*", parts.alias("part")), ["group", "part"], how)
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    return points.drop("parts").join(estimates.select("*", part.alias("part")), ["group", "part"], how)
 
 
-def _first_estimates(points: DataFrame) -> DataFrame:
+def _first_estimates(points: DataFrame, common: np.ndarray | None) -> DataFrame:
     """Medians, and spreads from quartiles; values are rounded so that a group has a bounded number of them."""
     quartiles = [F.percentile(F.round(F.col("x")[i], 3), F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(f"q{i}")
                  for i in range(_WIDTH)]
-    precision = [1 / (((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349) ** 2 + floor**2) if i == j else F.lit(0.0)
-                 for i, j in _PAIRS for floor in [list(STATISTICS.values())[i]]]
-    return points.groupBy("group").agg(*quartiles).select(
-        "group", F.array(*(F.col(f"q{i}")[1] for i in range(_WIDTH))).alias("centre"),
+    spreads = [((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349) ** 2 for i in range(_WIDTH)]
+    if common is not None:
+        spreads = [(F.col("size") * s + float(_COMMON_WEIGHT * common[i, i])) / (F.col("size") + _COMMON_WEIGHT)
+                   for i, s in enumerate(spreads)]
+    precision = [1 / (spreads[i] + float(_FLOOR[i, i])) if i == j else F.lit(0.0) for i, j in _PAIRS]
+    return points.groupBy("group").agg(F.max("parts").alias("parts"), F.count("*").alias("size"), *quartiles).select(
+        "group", "parts", "size", F.array(*(F.col(f"q{i}")[1] for i in range(_WIDTH))).alias("centre"),
         F.array(*precision).alias("precision"), F.lit(float("inf")).alias("log_det"))
 
 
-def _concentrated(points: DataFrame, estimates: DataFrame) -> DataFrame:
+def _concentrated(points: DataFrame, estimates: DataFrame, common: np.ndarray | None) -> DataFrame:
     """New estimates from the nearest documents of each group, whole distance bins at a time."""
 
     @F.pandas_udf(_ESTIMATE)
-    def estimated(n: pd.Series, first: pd.Series, second: pd.Series) -> pd.DataFrame:
-        return _estimate_rows(pd.DataFrame({"n": n, "first": first, "second": second}))
+    def estimated(n: pd.Series, size: pd.Series, first: pd.Series, second: pd.Series) -> pd.DataFrame:
+        return _estimate_rows(pd.DataFrame({"n": n, "size": size, "first": first, "second": second}), common)
 
     near = F.floor(8 * F.log2(_distance() + 1e-3))
     sums = [F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(_WIDTH)]
@@ -127,47 +146,61 @@ def _concentrated(points: DataFrame, estimates: DataFrame) -> DataFrame:
     group = Window.partitionBy("group")
     before = F.sum("n").over(group.orderBy("bin")) - F.col("n")
     kept = bins.withColumn("_before", before).withColumn("_all", F.sum("n").over(group)).where(
-        F.col("_before") < _KEPT_SHARE * F.col("_all"))
+        F.col("_before") < F.greatest(F.lit(1), F.floor(_KEPT_SHARE * F.col("_all"))))
     names = ["n", *(f"s{i}" for i in range(_WIDTH)), *(f"p{k}" for k in range(len(_PAIRS)))]
-    total = kept.groupBy("group").agg(*(F.sum(c).alias(c) for c in names))
+    total = kept.groupBy("group").agg(F.max("_all").alias("size"), *(F.sum(c).alias(c) for c in names))
     first, second = F.array(*names[1 : _WIDTH + 1]), F.array(*names[_WIDTH + 1 :])
-    return total.select("group", estimated(F.col("n"), first, second).alias("e")).select("group", "e.*")
+    return total.select("group", estimated(F.col("n"), F.col("size"), first, second).alias("e")).select("group", "e.*")
 
 
-def robust_estimates(points: DataFrame) -> DataFrame:
-    """Columns group, centre, precision, log_det from points (group, part, x); part deals a group out at random.
+def robust_estimates(points: DataFrame, common: np.ndarray | None = None) -> DataFrame:
+    """Columns group, parts, size, centre, precision, log_det from points (group, parts, part, x).
+
+    A group's points are dealt out at random into its number of parts. A common covariance is weighted into each group's.
 
     A group takes a new estimate only if its determinant falls by at least one per cent, and determinants have a lower
     bound, so the steps end.
     """
-    best = saved(_first_estimates(points))
+    best = saved(_first_estimates(points, common))
     while True:
-        new = _concentrated(points, best).alias("n")
+        new = _concentrated(points, best, common).alias("n")
         falls = F.col("n.log_det") < F.col("b.log_det") - _MIN_FALL
         pick = [F.when(falls, F.col(f"n.{c}")).otherwise(F.col(f"b.{c}")).alias(c) for c in ("centre", "precision", "log_det")]
-        best = saved(best.alias("b").join(new, "group").select("group", *pick, falls.alias("fell")))
+        best = saved(best.alias("b").join(new, "group").select("group", "parts", "size", *pick, falls.alias("fell")))
         if best.where("fell").isEmpty():
             return best.drop("fell")
 
 
+def common_covariance(points: DataFrame) -> np.ndarray:
+    """Robust covariance of all points around their own group's median; 0 if no group has two points."""
+    off = _with_estimates(points, _first_estimates(points, None).where("size > 1"))
+    # A median lies nearer to its own few points than the true centre does.
+    wider = F.sqrt(F.col("size") / (F.col("size") - 1))
+    moved = saved(off.select(F.lit("all").alias("group"), F.lit(_PARTS).cast("long").alias("parts"),
+                             (F.monotonically_increasing_id() % _PARTS).alias("part"),
+                             F.array(*((F.col("x")[i] - F.col("centre")[i]) * wider for i in range(_WIDTH))).alias("x")))
+    estimate = robust_estimates(moved).first()
+    return np.linalg.inv(_matrix(estimate["precision"])) - _FLOOR if estimate else np.zeros((_WIDTH, _WIDTH))
+
+
 def apply_quality_rules(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                        source: str = "source", max_distance: float = 8.0, min_group: int = 200) -> DataFrame:
+                        source: str = "source", max_distance: float = 8.0) -> DataFrame:
     """One row per document row: its base counts, base_failed, distance and kept.
 
-    Groups with fewer than ``min_group`` documents that pass the fixed rules share one estimate; a missing language or
-    source is a value of its own. Missing and empty texts have no words and fail. Repeated rows are judged alike.
+    Each language and source is judged by its own estimate, however few documents it has; a missing language or source is
+    a value of its own. Missing and empty texts have no words and fail. Repeated rows are judged alike.
     """
     named = documents.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(source).alias("source"),
                              F.col(text).alias("text"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     own = F.to_json(F.struct("lang", "source"))
-    counted = saved(_with_counts(named, "text").withColumns(
-        {"base_failed": failed, "group": own, "part": F.monotonically_increasing_id() % _PARTS}))
-    sizes = counted.where("not base_failed").groupBy("group").count()
-    large = saved(sizes.where(F.col("count") >= min_group).select("group", F.lit(True).alias("large")))
-    placed = saved(counted.join(large, "group", "left").withColumn(
-        "group", F.when(F.col("large"), F.col("group")).otherwise("others")).drop("large"))
-    estimates = robust_estimates(placed.where("not base_failed").select("group", "part", "x"))
+    counted = saved(_with_counts(named, "text").withColumns({"base_failed": failed, "group": own}))
+    large = counted.groupBy("group").count().where(F.col("count") >= _DEALT_FROM).select(
+        "group", F.lit(_PARTS).cast("long").alias("parts"))
+    placed = saved(counted.join(saved(large), "group", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+                   .withColumn("part", F.monotonically_increasing_id() % F.col("parts")))
+    points = placed.where("not base_failed").select("group", "parts", "part", "x")
+    estimates = robust_estimates(points, common_covariance(points))
     judged = _with_estimates(placed, estimates, "left").withColumn("distance", F.sqrt(_distance()))
     near = F.coalesce(F.col("distance") <= max_distance, F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -40,6 +40,21 @@ def test_consistency_factor_of_the_nearest_three_quarters():
     assert abs(1 / near.var() - outliers._CONSISTENCY) < 0.02
 
 
+def test_small_sources_are_judged_by_their_own_estimate(spark):
+    """Tables are usual in a source of tables, however small it is, and stand out in a small source of prose."""
+    draw = np.random.default_rng(3)
+
+    def text(bars):  # made up for the test
+        words = ["".join(draw.choice(list("abcdefghij"), draw.integers(2, 9))) for _ in range(300)]
+        return " ".join(words + ["|"] * bars)
+
+    rows = [("prose", k, text(0)) for k in range(150)] + [("tables", k, text(55 + k)) for k in range(10)]
+    rows += [("notes", k, text(60 if k == 0 else 0)) for k in range(10)]
+    documents = spark.createDataFrame([(f"{s}{k}", t, "en", s) for s, k, t in rows], "doc_id string, text string, lang string, source string")
+    judged = outliers.apply_quality_rules(documents).collect()
+    assert [r.doc_id for r in judged if not r.kept] == ["notes0"]
+
+
 def test_rules_on_odd_rows(spark):
     rows = [(k, t, None if k % 2 else "en", "s", 1.0) for k, t in enumerate(ODD_TEXTS)] * 2 + [(None, "w " * 3, None, None, None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, x double")
