@@ -12,6 +12,7 @@ import re
 import string
 import unicodedata
 from bisect import bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -135,7 +136,7 @@ def _source_span(start: int, end: int, starts: list[int], sources: list[tuple[in
 
 
 def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
-    """Plain finds, and the disguised ones that overlap none of them; both as sorted (start, kind, end)."""
+    """Plain finds, and the disguised ones that none of them covers wholly; both as sorted (start, kind, end)."""
     if not text:
         return [], []
     plain = plain_spans(text)
@@ -145,12 +146,12 @@ def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     if rewritten == text:
         return plain, []
     sizes = [b - a for a, b in zip(starts, [*starts[1:], len(rewritten)], strict=True)]
-    taken = sorted((a, b) for a, _, b in plain)
+    begins, reach = [a for a, _, _ in plain], list(accumulate((b for _, _, b in plain), max))
     more = []
     for start, kind, end in plain_spans(rewritten):
         a, b = _source_span(start, end, starts, sources, sizes)
-        k = bisect_right(taken, (b - 1, len(text) + 1))
-        if not any(y > a for _, y in taken[max(0, k - len(KINDS)) : k]):
+        before = bisect_right(begins, a)
+        if not before or reach[before - 1] < b:
             more.append((a, kind, b))
     return plain, sorted(more)
 

@@ -37,6 +37,13 @@ def test_disguised_finds_point_at_the_source():
         assert found == ([], [(len(before), kind, len(before + disguised))] if disguised else [])
 
 
+def test_disguised_finds_may_hold_a_shorter_plain_one():
+    for address in ["jоhn@example.com", "jo dot doe@example.com", "jo@mail.exаmple.com"]:  # made up; two have a Cyrillic letter
+        plain, more = personal_data.find_spans(f"to {address}, now")
+        assert len(plain) == 1 and more == [(3, 0, 3 + len(address))]
+        assert personal_data.redacted(f"to {address}, now") == "to [email], now"
+
+
 def test_redaction_and_odd_rows(spark):
     rows = [(1, "mail a@b.cd, or jo (at) x (dot) org", 0), (2, None, 0), (3, "", 0), (4, "clean\n text ", 0)] * 2
     documents = spark.createDataFrame(rows, "doc_id long, text string, spans int")
