@@ -31,7 +31,9 @@ _LOOKALIKES = dict(zip("аеорсухіјѕԁһАВЕКМНОРСТХУІЈЅα
                        "aeopcyxijsdhABEKMHOPCTXYIJSaopvABEZHIKMNOPTYX", strict=True))
 _DIGITS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _DIGIT_WORD = re.compile("|".join(_DIGITS), re.I)
-_SPELLED = rf"\b(?:{'|'.join(_DIGITS)})(?:[ ,-]{{1,2}}(?:{'|'.join(_DIGITS)})){{6,}}\b"
+# One spelled digit or more, not within a word. In front of an @ they belong to a name and stay as they are.
+_SPELLED = (rf"(?<![^\W\d_])(?:{'|'.join(_DIGITS)})(?:[ ,-]{{1,2}}(?:{'|'.join(_DIGITS)}))*"
+            r"(?![^\W\d_]|[\w.%+-]{0,64}@)")
 # Endings by which "name at host dot com" is told from ordinary words.
 _ENDINGS = "com|org|net|edu|gov|info|io|eu|de|fr|es|uk"
 _AT = (r"\s*[\[({<]\s*at\s*[\])}>]\s*|"
@@ -87,7 +89,7 @@ def _may_be_disguised(text: str) -> bool:
         return True
     low = text.lower()
     return "dot" in low or any(f"{mark}at" in low.replace(" ", "") for mark in "[({<" if mark in low) or (
-        sum(word in low for word in _DIGITS) > 0 and re.search(_SPELLED, low) is not None)
+        re.search(_SPELLED, low) is not None)
 
 
 def undisguised(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:

@@ -44,6 +44,15 @@ def test_disguised_finds_may_hold_a_shorter_plain_one():
         assert personal_data.redacted(f"to {address}, now") == "to [email], now"
 
 
+def test_numbers_may_be_spelled_in_part():
+    for number, kind in [("4111 1111 1111 one one one one", 2), ("+1 202 five five five 0100", 3), ("+one 202 555 01 zero zero", 3),
+                         ("one nine two dot one six eight dot one dot one", 1), ("10.0.zero.1", 1)]:  # made up
+        assert personal_data.find_spans(f"is {number}.") == ([], [(3, kind, 3 + len(number))])
+    for text in ["one of two, or three. Four dot five", "two five six dot one dot one dot one", "4111 1111 1111 one one one two"]:
+        assert personal_data.find_spans(text) == ([], [])
+    assert personal_data.redacted("the first one two@example.com") == "the first one [email]"
+
+
 def test_redaction_and_odd_rows(spark):
     rows = [(1, "mail a@b.cd, or jo (at) x (dot) org", 0), (2, None, 0), (3, "", 0), (4, "clean\n text ", 0)] * 2
     documents = spark.createDataFrame(rows, "doc_id long, text string, spans int")
