@@ -34,8 +34,18 @@ _DIGIT_WORD = re.compile("|".join(_DIGITS), re.I)
 # One spelled digit or more, not within a word. In front of an @ they belong to a name and stay as they are.
 _SPELLED = (rf"(?<![^\W\d_])(?:{'|'.join(_DIGITS)})(?:[ ,-]{{1,2}}(?:{'|'.join(_DIGITS)}))*"
             r"(?![^\W\d_]|[\w.%+-]{0,64}@)")
-# Endings by which "name at host dot com" is told from ordinary words.
-_ENDINGS = "com|org|net|edu|gov|info|io|eu|de|fr|es|uk"
+# Endings by which "name at host dot com" is told from ordinary words: common generic ones and all country codes.
+_ENDINGS = "|".join("""
+    com org net edu gov mil int info biz name pro mobi app dev xyz online site website shop store tech cloud blog club live
+    email top icu agency company digital media news solutions space world life today group systems network page link work
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bv bw by bz ca cc cd cf
+    cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg
+    gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp
+    kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne
+    nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sj sk
+    sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn
+    vu wf ws ye yt za zm zw
+""".split())
 _AT = (r"\s*[\[({<]\s*at\s*[\])}>]\s*|"
        rf"\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+){{0,4}}?\s+dot\s+(?:{_ENDINGS})\b)")
 _DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])"

@@ -53,6 +53,12 @@ def test_numbers_may_be_spelled_in_part():
     assert personal_data.redacted("the first one two@example.com") == "the first one [email]"
 
 
+def test_spelled_addresses_may_end_in_any_country_code():
+    for ending in ["ch", "it", "nl", "ca", "jp", "co", "co dot uk", "biz", "dev"]:
+        assert personal_data.redacted(f"ask anna at firma dot {ending}, please") == "ask [email], please"
+    assert personal_data.redacted("look at line dot nothing") == "look at line dot nothing"
+
+
 def test_redaction_and_odd_rows(spark):
     rows = [(1, "mail a@b.cd, or jo (at) x (dot) org", 0), (2, None, 0), (3, "", 0), (4, "clean\n text ", 0)] * 2
     documents = spark.createDataFrame(rows, "doc_id long, text string, spans int")
