@@ -2,7 +2,8 @@
 
 The templates' words are ordered by how many documents hold them, rarest first. To hold enough of a template's words, a
 block must hold one of its first few, so only blocks with such a word are looked at. Length and positional filters then
-drop blocks that can't reach the threshold, and the rest are counted exactly.
+drop blocks that can't reach the threshold, and the rest are counted exactly. A block must also hold the words by which a
+notice names its licence, since notices of different licences may differ in that word only.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ NOTICES = {
     "subject to the terms of the mozilla public license": "mpl",
 }
 
+#: Words that tell a licence or its version from others; a notice that has some counts only where all of them stand.
+#: "gnu" and "general" are not among them: either one is often left out.
+NAMING_WORDS = frozenset({"apache", "mit", "mozilla", "attribution", "nc", "2", "3", "4"})
+
 _COLUMNS = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 
 
@@ -41,17 +46,20 @@ class Template:
     phrase: bool
     ordered: tuple[bytes, ...]
     least: int
+    naming: frozenset[bytes]
 
 
 def prepare_templates(frequency: dict[bytes, int], threshold: float, phrases: dict[str, str] = PHRASES,
-                      notices: dict[str, str] = NOTICES) -> tuple[list[Template], dict[bytes, int]]:
+                      notices: dict[str, str] = NOTICES,
+                      naming: frozenset[str] = NAMING_WORDS) -> tuple[list[Template], dict[bytes, int]]:
     """Templates with their distinct words in global order, rarest first, and each word's place in that order."""
     named = [(t, label, True) for t, label in phrases.items()] + [(t, label, False) for t, label in notices.items()]
     split = [(tuple(plain_words(t)), label, phrase) for t, label, phrase in named]
     order = {w: k for k, w in enumerate(sorted({w for words, *_ in split for w in words},
                                                key=lambda w: (frequency.get(w, 0), w)))}
+    names = {w.encode() for w in naming}
     return [Template(words, label, phrase, own := tuple(sorted(set(words), key=order.get)),
-                     len(own) if phrase else math.ceil(threshold * len(own) - 1e-9))
+                     len(own) if phrase else math.ceil(threshold * len(own) - 1e-9), frozenset(names & set(own)))
             for words, label, phrase in split], order
 
 
@@ -84,7 +92,8 @@ def scan_text(text: str | None, templates: list[Template], order: dict[bytes, in
         own = words[block * half : (block + 2) * half]
         held = sorted(order.keys() & set(own), key=order.get)
         for template in {t for w in held for t in index.get(w, ())}:
-            shared = _overlap(template, held, order) if len(held) >= template.least else 0
+            named = len(held) >= template.least and template.naming.issubset(held)
+            shared = _overlap(template, held, order) if named else 0
             if shared and template.phrase:
                 size = len(template.words)
                 found = {(block * half + k, template.words) for k in range(len(own) - size + 1)

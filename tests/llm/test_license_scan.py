@@ -30,7 +30,7 @@ def test_phrases_and_notices_in_odd_rows(spark):
 def test_filters_lose_no_block():
     """Every block that holds enough of a notice's words is found, whatever the word order is."""
     for frequency in ({}, {w.encode(): len(w) * 31 % 7 for t in NOTICES for w in t.split()}):
-        templates, order = prepare_templates(frequency, 0.8)
+        templates, order = prepare_templates(frequency, 0.8, naming=frozenset())
         for text, label in NOTICES.items():
             words = text.split()
             for left_out in range(len(words)):
@@ -39,6 +39,19 @@ def test_filters_lose_no_block():
                 assert (label in scan_text(" ".join(part[::-1]), templates, order)[5].split(",")) == (held >= 0.8)
 
 
+def test_notices_need_the_words_that_name_the_licence():
+    templates, order = prepare_templates({}, 0.8)
+    for text, labels in [
+        ("Released under the BSD License", ""), ("Licensed under CC BY 4.0", "cc-by"), ("Licensed under CC BY-NC 3.0", "cc-by"),
+        ("licensed under the GNU General Public License, version 2", "gpl"), ("Licensed under the Apache License, Version 1.0", ""),
+        ("subject to the terms of the Eclipse Public License", ""), ("Released under MIT license", "mit"),
+        ("Licensed under the Apache License 2.0", "apache-2.0"), ("Licensed CC BY-NC 4.0", "cc-by,cc-by-nc-4.0"),
+        ("licensed under the GNU Public License, version 3", "gpl-3.0")]:
+        assert scan_text(text, templates, order)[5] == labels
+    for text, label in NOTICES.items():
+        assert label in scan_text(text, templates, order)[5].split(",")
+
+
 def test_documents_match_plain_search(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
     for r in scan_licenses(documents).collect():
