@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.linking import local_roots
 from quarry.llm.storage import saved
 from quarry.operators.components import component_roots
 
@@ -57,20 +58,6 @@ def with_fingerprints(documents: DataFrame, *, text: str = "text", output: str =
     return documents.withColumn(output, computed(F.col(text)))
 
 
-def _local_roots(size: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of ``size`` items the smallest item that the pairs connect it to."""
-    root = np.arange(size)
-    for a, b in pairs:
-        while len(a):
-            low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
-            differ = low != high
-            a, b = a[differ], b[differ]
-            np.minimum.at(root, high[differ], low[differ])
-            while not np.array_equal(up := root[root], root):
-                root = up
-    return root
-
-
 def _close(values: np.ndarray, a: np.ndarray, b: np.ndarray, bits: int) -> np.ndarray:
     """Of the pairs, those that share enough positional bytes and then differ in at most ``bits`` bits."""
     differing = values[a] ^ values[b]
@@ -117,7 +104,7 @@ def _posting_links(bits: int):
         starts = np.flatnonzero(new)
         sizes = np.diff(np.r_[starts, len(value)])
         several = sizes > 1
-        roots = _local_roots(len(value), _linked_pairs(value, starts[several], sizes[several], ~mask, bits))
+        roots = local_roots(len(value), _linked_pairs(value, starts[several], sizes[several], ~mask, bits))
         tied = np.flatnonzero(roots != np.arange(len(value)))
         a, b = value[tied].view(np.int64), value[roots[tied]].view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])

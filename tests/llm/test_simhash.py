@@ -60,10 +60,10 @@ def test_long_lists_find_the_same_pairs():
     values = np.unique(rng.integers(0, 2**12, 900).astype(np.uint64) | np.uint64(7 << 40))
     free = np.array([0xFFFF], np.uint64)
     starts, sizes = np.array([0]), np.array([len(values)])
-    short = simhash._local_roots(len(values), simhash._linked_pairs(values, starts, sizes, free, 3))
+    short = simhash.local_roots(len(values), simhash._linked_pairs(values, starts, sizes, free, 3))
     before, simhash._LONG_LIST = simhash._LONG_LIST, 10
     try:
-        long = simhash._local_roots(len(values), simhash._linked_pairs(values, starts, sizes, free, 3))
+        long = simhash.local_roots(len(values), simhash._linked_pairs(values, starts, sizes, free, 3))
     finally:
         simhash._LONG_LIST = before
     assert np.array_equal(short, long)
