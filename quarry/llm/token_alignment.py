@@ -16,7 +16,6 @@ import hashlib
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,7 +31,7 @@ from quarry.session import new_work_dir
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PIECE = 1_024
 _END = np.iinfo(np.int64).max
-_BLOCK_BYTES = 16_000_000
+_BLOCK_BYTES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -65,16 +64,13 @@ class Tokenizers:
         self.a_sizes, self.b_sizes = (np.fromiter(map(len, own), np.int64) for own in (self.a_bytes, self.b_bytes))
         self.written = _written_numbers(max(len(self.a_bytes), len(self.b_bytes)))
 
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """Tokens of a space and each text; none where the text is missing or empty, or a token changes its bytes."""
-        spaced = [f" {text}" if text else "" for text in texts]
-        a = [self.a.encode_ordinary(text) for text in spaced]
-        b = self.b.encode([text or "" for text in texts], num_threads=1)
-        for k, text in enumerate(spaced):
-            data = text.encode()
-            if not (b"".join(map(self.b_bytes.__getitem__, b[k])) == self.a.decode_bytes(a[k]) == data):
-                a[k], b[k] = [], []
-        return a, b
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of a space and the text; none where it is missing or empty, or a token changes its bytes."""
+        if text:
+            a, b, data = self.a.encode_ordinary(f" {text}"), self.b.encode(text), f" {text}".encode()
+            if b"".join(map(self.b_bytes.__getitem__, b)) == data == self.a.decode_bytes(a):
+                return np.array(a, np.int32), np.array(b, np.int32)
+        return np.empty(0, np.int32), np.empty(0, np.int32)
 
 
 def _written_numbers(size: int) -> np.ndarray:
@@ -107,7 +103,7 @@ def overlaps(a: np.ndarray, b: np.ndarray, piece: int = _PIECE) -> tuple[np.ndar
     j = np.arange(0, steps, piece) - i
     spare = np.full(piece + 1, _END)  # the last piece may be shorter than the others
     a_start, a_end, b_start, b_end = np.r_[0, a, spare], np.r_[a, spare], np.r_[0, b, spare], np.r_[b, spare]
-    left, right = np.empty((piece, len(i)), np.int64), np.empty((piece, len(i)), np.int64)
+    left, right = np.empty((piece, len(i)), np.int32), np.empty((piece, len(i)), np.int32)
     shared, closed = np.empty(left.shape, bool), np.empty(left.shape, bool)
     for step in range(piece):
         left[step], right[step] = i, j
@@ -135,9 +131,9 @@ class Aligned:
 
 def align(texts: list[str | None], tokenizers: Tokenizers) -> Aligned:
     """Groups are written as a1,a2|b1;a3|b2,b3: the numbers of A's tokens, then of B's."""
-    a_lists, b_lists = tokenizers.encode(texts)
-    n_a, n_b = (np.fromiter(map(len, lists), np.int64, len(texts)) for lists in (a_lists, b_lists))
-    a, b = (np.fromiter(chain.from_iterable(lists), np.int64) for lists in (a_lists, b_lists))
+    tokens = list(zip(*map(tokenizers.encode, texts), strict=True))
+    n_a, n_b = (np.fromiter(map(len, own), np.int64, len(texts)) for own in tokens)
+    a, b = map(np.concatenate, tokens)
     i, j, closed = overlaps(np.cumsum(tokenizers.a_sizes[a]), np.cumsum(tokenizers.b_sizes[b]))
     text_of = np.repeat(np.arange(len(texts)), n_a)
     last_a, last_b = i[closed], j[closed]
@@ -147,7 +143,7 @@ def align(texts: list[str | None], tokenizers: Tokenizers) -> Aligned:
     group_a, group_b = (np.cumsum(np.bincount(last + 1, minlength=n + 1))[:n] for last, n in ((last_a, len(a)), (last_b, len(b))))
     place_a = np.arange(len(a)) + np.r_[0, last_b + 1][group_a]
     place_b = np.arange(len(b)) + (last_a + 1)[group_b]
-    number, mark = np.empty(len(a) + len(b), np.int64), np.ones(len(a) + len(b), np.int64)
+    number, mark = np.empty(len(a) + len(b), np.int32), np.ones(len(a) + len(b), np.int8)
     number[place_a], number[place_b] = a, b
     mark[place_a[last_a]], mark[place_b[last_b]] = 2, 3
     ends = np.cumsum(n_a + n_b)
@@ -196,7 +192,7 @@ def _blocks(files: Vocabularies, block_bytes: int):
     def block(number: int, ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
         tokenizers = _loaded(files)
         own = align(texts, tokenizers)
-        pair, which = np.unique(own.link_a * len(tokenizers.b_bytes) + own.link_b, return_inverse=True)
+        pair, which = np.unique(own.link_a.astype(np.int64) * len(tokenizers.b_bytes) + own.link_b, return_inverse=True)
         held, times = np.unique(own.link_text * max(len(pair), 1) + which, return_counts=True)
         text, place = np.divmod(held, max(len(pair), 1))
         digests = [hashlib.sha256(g).hexdigest() if g else "" for g in own.groups]
