@@ -3,7 +3,7 @@
 The templates' words are ordered by how many documents hold them, rarest first. To hold enough of a template's words, a
 block must hold one of its first few, so only blocks with such a word are looked at. Length and positional filters then
 drop blocks that can't reach the threshold, and the rest are counted exactly. A block must also hold the words by which a
-notice names its licence, since notices of different licences may differ in that word only.
+notice names its licence, and no word in between that names another, since notices may differ in that word only.
 """
 
 from __future__ import annotations
@@ -20,21 +20,51 @@ from quarry.llm.words import over_texts, plain_words
 #: Phrases that count wherever their words stand one after another, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+#: Further phrases that name a licence but don't count as places.
+NAMES = {
+    "the mit license mit": "mit",
+    "spdx license identifier mit": "mit",
+    "spdx license identifier apache 2 0": "apache-2.0",
+    "spdx license identifier gpl 2 0": "gpl-2.0",
+    "spdx license identifier gpl 3 0": "gpl-3.0",
+    "spdx license identifier lgpl 2 1": "lgpl-2.1",
+    "spdx license identifier lgpl 3 0": "lgpl-3.0",
+    "spdx license identifier agpl 3 0": "agpl-3.0",
+    "spdx license identifier mpl 2 0": "mpl",
+    "spdx license identifier bsd 2 clause": "bsd",
+    "spdx license identifier bsd 3 clause": "bsd",
+}
+
 #: Opening words of common notices, with their labels. Wording may vary within the containment threshold.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining": "mit",
+    "licensed under the gnu general public license version 2": "gpl-2.0",
     "licensed under the gnu general public license version 3": "gpl-3.0",
+    "licensed under the gnu lesser general public license version 2 1": "lgpl-2.1",
+    "licensed under the gnu lesser general public license version 3": "lgpl-3.0",
+    "licensed under the gnu affero general public license version 3": "agpl-3.0",
+    "licensed under cc by 4 0": "cc-by-4.0",
+    "licensed under cc by sa 4 0": "cc-by-sa-4.0",
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa-4.0",
     "licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
+    "licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa-4.0",
+    "licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc-4.0",
+    "licensed under a creative commons attribution noncommercial sharealike 4 0 international license": "cc-by-nc-sa-4.0",
+    "released under the bsd license": "bsd",
     "redistribution and use in source and binary forms with or without": "bsd",
     "subject to the terms of the mozilla public license": "mpl",
 }
 
+#: Words that make a licence another one of its family. A notice doesn't reach across those that it lacks.
+VARIANT_WORDS = frozenset({"lesser", "library", "affero", "noncommercial", "commercial", "nc", "sharealike", "alike", "sa",
+                           "noderivatives", "derivatives", "nd"})
+
 #: Words that tell a licence or its version from others; a notice that has some counts only where all of them stand.
 #: "gnu" and "general" are not among them: either one is often left out.
-NAMING_WORDS = frozenset({"apache", "mit", "mozilla", "attribution", "nc", "2", "3", "4"})
+NAMING_WORDS = frozenset({"apache", "mit", "bsd", "mozilla", "attribution", "2", "3", "4", *VARIANT_WORDS})
 
 _COLUMNS = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 
@@ -44,23 +74,26 @@ class Template:
     words: tuple[bytes, ...]
     label: str
     phrase: bool
+    place: bool
     ordered: tuple[bytes, ...]
     least: int
     naming: frozenset[bytes]
+    rivals: frozenset[bytes]
 
 
 def prepare_templates(frequency: dict[bytes, int], threshold: float, phrases: dict[str, str] = PHRASES,
-                      notices: dict[str, str] = NOTICES,
-                      naming: frozenset[str] = NAMING_WORDS) -> tuple[list[Template], dict[bytes, int]]:
+                      notices: dict[str, str] = NOTICES, naming: frozenset[str] = NAMING_WORDS,
+                      names: dict[str, str] = NAMES) -> tuple[list[Template], dict[bytes, int]]:
     """Templates with their distinct words in global order, rarest first, and each word's place in that order."""
-    named = [(t, label, True) for t, label in phrases.items()] + [(t, label, False) for t, label in notices.items()]
-    split = [(tuple(plain_words(t)), label, phrase) for t, label, phrase in named]
+    split = [(tuple(plain_words(text)), label, kind) for kind, texts in enumerate((notices, names, phrases))
+             for text, label in texts.items()]
     order = {w: k for k, w in enumerate(sorted({w for words, *_ in split for w in words},
                                                key=lambda w: (frequency.get(w, 0), w)))}
-    names = {w.encode() for w in naming}
-    return [Template(words, label, phrase, own := tuple(sorted(set(words), key=order.get)),
-                     len(own) if phrase else math.ceil(threshold * len(own) - 1e-9), frozenset(names & set(own)))
-            for words, label, phrase in split], order
+    telling, variants = ({w.encode() for w in words} for words in (naming, naming & VARIANT_WORDS))
+    return [Template(words, label, kind > 0, kind == 2, own := tuple(sorted(set(words), key=order.get)),
+                     len(own) if kind else math.ceil(threshold * len(own) - 1e-9), frozenset(telling & set(own)),
+                     frozenset(variants - set(own)))
+            for words, label, kind in split], order
 
 
 def _overlap(template: Template, held: list[bytes], order: dict[bytes, int]) -> int:
@@ -75,6 +108,15 @@ def _overlap(template: Template, held: list[bytes], order: dict[bytes, int]) ->
     return shared if shared >= template.least else 0
 
 
+def _notice_words(template: Template, words: list[bytes], order: dict[bytes, int]) -> int:
+    """Words that a notice shares with the best stretch of the block that has no word of another variant, or 0."""
+    stretches, start = [], 0
+    for end in [k for k, w in enumerate(words) if w in template.rivals] + [len(words)]:
+        stretches.append(sorted(order.keys() & set(words[start:end]), key=order.get))
+        start = end + 1
+    return max(_overlap(template, held, order) if template.naming.issubset(held) else 0 for held in stretches)
+
+
 def scan_text(text: str | None, templates: list[Template], order: dict[bytes, int]) -> tuple:
     """The values of _COLUMNS for one whole text."""
     words = plain_words(text)
@@ -92,15 +134,18 @@ def scan_text(text: str | None, templates: list[Template], order: dict[bytes, in
         own = words[block * half : (block + 2) * half]
         held = sorted(order.keys() & set(own), key=order.get)
         for template in {t for w in held for t in index.get(w, ())}:
-            named = len(held) >= template.least and template.naming.issubset(held)
-            shared = _overlap(template, held, order) if named else 0
-            if shared and template.phrase:
+            possible = len(held) >= template.least and template.naming.issubset(held)
+            shared = _overlap(template, held, order) if possible else 0
+            if shared and not template.phrase:
+                shared = _notice_words(template, own, order)
+            elif shared:
                 size = len(template.words)
                 found = {(block * half + k, template.words) for k in range(len(own) - size + 1)
                          if tuple(own[k : k + size]) == template.words}
-                places |= found
                 shared = shared if found else 0
-                base |= {template.label} if found else set()
+                if found and template.place:
+                    places |= found
+                    base.add(template.label)
             if shared:
                 labels.add(template.label)
                 score = max(score, shared / len(template.ordered))
@@ -115,7 +160,7 @@ def scan_licenses(documents: DataFrame, *, text: str = "text", threshold: float
 
     Missing, empty and wordless texts have no places, no labels and a score of 0. Repeated rows are scanned alike.
     """
-    vocabulary = sorted({w for t in (*PHRASES, *NOTICES) for w in plain_words(t)})
+    vocabulary = sorted({w for t in (*PHRASES, *NAMES, *NOTICES) for w in plain_words(t)})
 
     @F.pandas_udf("array<int>")
     def held(texts: pd.Series) -> pd.Series:

@@ -42,11 +42,20 @@ def test_filters_lose_no_block():
 def test_notices_need_the_words_that_name_the_licence():
     templates, order = prepare_templates({}, 0.8)
     for text, labels in [
-        ("Released under the BSD License", ""), ("Licensed under CC BY 4.0", "cc-by"), ("Licensed under CC BY-NC 3.0", "cc-by"),
-        ("licensed under the GNU General Public License, version 2", "gpl"), ("Licensed under the Apache License, Version 1.0", ""),
+        ("Released under the BSD License", "bsd"), ("Licensed under CC BY 4.0", "cc-by,cc-by-4.0"), ("Licensed under CC BY-NC 3.0", "cc-by"),
+        ("licensed under the GNU General Public License, version 2", "gpl,gpl-2.0"), ("Licensed under the Apache License, Version 1.0", ""),
         ("subject to the terms of the Eclipse Public License", ""), ("Released under MIT license", "mit"),
         ("Licensed under the Apache License 2.0", "apache-2.0"), ("Licensed CC BY-NC 4.0", "cc-by,cc-by-nc-4.0"),
-        ("licensed under the GNU Public License, version 3", "gpl-3.0")]:
+        ("licensed under the GNU Public License, version 3", "gpl-3.0"),
+        ("licensed under the GNU Lesser General Public License, version 3", "gpl,lgpl-3.0"),
+        ("licensed under the GNU Affero General Public License, version 3", "agpl-3.0,gpl"),
+        ("under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc-4.0"),
+        ("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa-4.0"),
+        ("licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License", ""),
+        ("Licensed under CC BY-NC-SA 4.0", "cc-by,cc-by-nc-sa-4.0"), ("Licensed under CC BY-SA 4.0", "cc-by,cc-by-sa-4.0"),
+        ("The MIT License (MIT)", "mit"), ("// SPDX-License-Identifier: MIT", "mit"), ("the licence of MIT students", ""),
+        ("Licensed under the GNU General Public License, version 3, or the GNU Lesser General Public License, version 3",
+         "gpl,gpl-3.0,lgpl-3.0")]:
         assert scan_text(text, templates, order)[5] == labels
     for text, label in NOTICES.items():
         assert label in scan_text(text, templates, order)[5].split(",")
