@@ -35,7 +35,7 @@ _DIGIT_WORD = re.compile("|".join(_DIGITS), re.I)
 _SPELLED = (rf"(?<![^\W\d_])(?:{'|'.join(_DIGITS)})(?:[ ,-]{{1,2}}(?:{'|'.join(_DIGITS)}))*"
             r"(?![^\W\d_]|[\w.%+-]{0,64}@)")
 # Endings by which "name at host dot com" is told from ordinary words: common generic ones and all country codes.
-_ENDINGS = "|".join("""
+_ENDINGS = """
     com org net edu gov mil int info biz name pro mobi app dev xyz online site website shop store tech cloud blog club live
     email top icu agency company digital media news solutions space world life today group systems network page link work
     ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bv bw by bz ca cc cd cf
@@ -45,10 +45,22 @@ _ENDINGS = "|".join("""
     nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sj sk
     sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn
     vu wf ws ye yt za zm zw
+""".split()
+# Those that are English words as well count only where no further word follows.
+_WORDS = frozenset("""
+    name pro app online site website shop store tech cloud blog club live email top agency company digital media news
+    solutions space world life today group systems network page link work ad am as at be by do id in is it ma me my no pm so
+    to tv us
 """.split())
-_AT = (r"\s*[\[({<]\s*at\s*[\])}>]\s*|"
-       rf"\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+){{0,4}}?\s+dot\s+(?:{_ENDINGS})\b)")
-_DOT = r"\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])"
+_ENDING = (rf"(?:(?:{'|'.join(e for e in _ENDINGS if e not in _WORDS)})\b|"
+           rf"(?:{'|'.join(e for e in _ENDINGS if e in _WORDS)})\b(?!\s+\w))")
+# Words that come before a thing and so are no host: "look at the dot com boom".
+_NO_HOST = r"(?!(?:the|an?|this|that|these|those|each|every|any|some|my|your|his|her|its|our|their)\b(?!-))"
+# A match may start at the first blank of a run or right at the sign, so a long run is read once and not from each blank.
+_BLANKS = r"(?:(?<!\s)\s++)?"
+_AT = (rf"{_BLANKS}[\[({{<]\s*+at\s*+[\])}}>]\s*+|"
+       rf"(?<!\s)\s++at\s++{_NO_HOST}(?=[a-z0-9-]++(?:\s++dot\s++[a-z0-9-]++){{0,125}}?\s++dot\s++{_ENDING})")
+_DOT = rf"{_BLANKS}[\[({{<]\s*+dot\s*+[\])}}>]\s*+|(?<=[a-z0-9])\s++dot\s++(?=[a-z0-9])"
 _DISGUISE = re.compile(rf"(?P<spelled>{_SPELLED})|(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<alike>[^\x00-\xff])", re.I)
 
 Span = tuple[int, int, int]
@@ -159,9 +171,13 @@ def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
         return plain, []
     sizes = [b - a for a, b in zip(starts, [*starts[1:], len(rewritten)], strict=True)]
     begins, reach = [a for a, _, _ in plain], list(accumulate((b for _, _, b in plain), max))
+    ends = {(a, kind): b for a, kind, b in plain}
     more = []
     for start, kind, end in plain_spans(rewritten):
         a, b = _source_span(start, end, starts, sources, sizes)
+        # "+1 202 555 0100 one of": a single digit word after a complete number is a word.
+        if (a, kind) in ends and _DIGIT_WORD.fullmatch(text[ends[a, kind] : b].strip(" ,-")):
+            continue
         before = bisect_right(begins, a)
         if not before or reach[before - 1] < b:
             more.append((a, kind, b))
@@ -175,7 +191,8 @@ def _written(spans: list[Span]) -> str:
 def with_personal_data(documents: DataFrame, *, text: str = "text", output: str = "personal_data") -> DataFrame:
     """Adds a struct: counts per kind and a checksum of the plain finds, and all spans as kind:start:end.
 
-    Starts and ends are code points of the source text, ends exclusive. Missing and empty texts hold nothing.
+    Starts and ends are code points of the source text, ends exclusive. Missing and empty texts hold nothing. Repeated
+    rows are searched alike, and an existing column named ``output`` is replaced.
     """
 
     @F.pandas_udf("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")

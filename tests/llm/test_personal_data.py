@@ -1,4 +1,5 @@
 import re
+import time
 
 from quarry.llm import personal_data
 
@@ -68,3 +69,19 @@ def test_redaction_and_odd_rows(spark):
     found = {r.doc_id: r.personal_data for r in personal_data.with_personal_data(documents).collect()}
     assert (found[1].n_email, found[1].spans) == (1, "email:5:11,email:16:35") and found[2].spans == ""
     assert personal_data.with_personal_data(documents.limit(0)).count() == 0
+
+
+def test_prose_keeps_its_words():
+    # Made up: words that are also country codes or digits.
+    for text in ("We met at home dot in the evening", "look at this dot it is small", "the talk at the dot com boom"):
+        assert personal_data.redacted(text) == text
+    assert personal_data.redacted("Call +1 202 555 0100 one of our agents") == "Call [phone] one of our agents"
+    assert personal_data.redacted("ask anna at firma dot it, please") == "ask [email], please"
+    assert personal_data.redacted("jo at b dot c dot d dot e dot f dot g dot h dot com") == "[email]"
+
+
+def test_long_runs_are_read_once():
+    for text in ("dot" + " " * 1_000_000, "привет" + " " * 1_000_000 + "x", "a at " + "b dot at " * 50_000, "[ " * 200_000):
+        begun = time.process_time()
+        assert personal_data.find_spans(text) == ([], [])
+        assert time.process_time() - begun < 5  # rereading the run from each blank would take hours
