@@ -105,21 +105,21 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, *, remove: str = "
     if remove not in ("documents", "spans"):
         raise ValueError("remove is 'documents' or 'spans'")
     found = contamination(documents, benchmark, doc_id=doc_id, text=text, **options).where("size(spans) > 0")
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    same = documents[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(documents[text]) == F.col("_hash"))
+    own, value = documents.alias("d"), F.col(f"d.`{text}`")
+    same = F.col(f"d.`{doc_id}`").eqNullSafe(F.col("h.doc_id")) & (F.xxhash64(value) == F.col("h.text_hash"))
     if remove == "documents":
-        return documents.join(found, same, "left_anti")
-    words = F.regexp_extract_all(F.col(text), F.lit(ANY_CASE_WORD), F.lit(0))
-    between = F.split(F.col(text), ANY_CASE_WORD, -1)
+        return own.join(found.alias("h"), same, "left_anti")
+    words = F.regexp_extract_all(value, F.lit(ANY_CASE_WORD), F.lit(0))
+    between = F.split(value, ANY_CASE_WORD, -1)
 
     def kept(word: Column, i: Column) -> Column:
-        hit = F.exists("_spans", lambda s: (s["start"] <= i) & (i < s["end"]))
+        hit = F.exists("h.spans", lambda s: (s["start"] <= i) & (i < s["end"]))
         return F.when(hit, "").otherwise(F.concat(word, F.element_at(between, i + 2)))
 
     cleaned = F.concat(F.element_at(between, 1), F.array_join(F.transform(words, kept), ""))
-    joined = documents.join(found.distinct(), same, "left")
-    return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(cleaned)).select(
-        *documents.columns)
+    left = F.when(F.col("h.spans").isNull(), value).otherwise(cleaned).alias(text)
+    return own.join(found.distinct().alias("h"), same, "left").select(
+        *[left if c == text else F.col(f"d.`{c}`") for c in documents.columns])
 
 
 def run_contamination(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,3 +16,14 @@ def test_the_mix_holds_good_documents_once_each_pass(spark, data_root):
     good = mixed.join(labels, "doc_id").where("quality = 0").count()
     assert mixed.count() > 500 and good <= 5
     assert mixed.groupBy("doc_id", "epoch").count().where("count > 1").isEmpty()
+
+
+def test_stages_take_odd_rows_and_clashing_names(spark, data_root):
+    folder = f"{data_root}/odd"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", "doc_id _score", "doc_id _id", "source _hash")
+    for _, stage in corpus_pipeline.STAGES:
+        before = docs
+        docs = stage(spark, docs, folder).checkpoint()
+        assert docs.columns[: len(before.columns)] == before.columns
+        assert docs.where("not (_score <=> doc_id and _id <=> doc_id and _hash <=> source)").isEmpty()
+    assert not docs.isEmpty()
