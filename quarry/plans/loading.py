@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 from quarry.sources.catalog import rows_loaded, save_table
 from quarry.sources.csv import read_csv_table
@@ -23,8 +24,6 @@ WORKFORCE_FILES = {"departments": "hr_departments", "employees": "hr_employees",
                    "performance_reviews": "hr_performance_reviews", "training_programs": "hr_training_programs",
                    "employee_training": "hr_employee_training"}
 WORKFORCE_DATE_FORMATS = {"performance_reviews": "M/d/yyyy"}
-# Tables with free text, whose quoted fields may hold line breaks. Spark reads such a file in one task; it splits others.
-FREE_TEXT_TABLES = frozenset({"performance_reviews"})
 
 
 def load_csv_tables(spark: SparkSession, files: Mapping[str, str], table_specs: Mapping[str, str], namespace: str,
@@ -33,11 +32,15 @@ def load_csv_tables(spark: SparkSession, files: Mapping[str, str], table_specs:
 
     ``files`` maps stored names to CSV paths; ``table_specs`` maps stored names
     to declared table specs. Returns (table_name, rows_loaded).
+
+    Text may hold line breaks, so a file with text columns is read whole by one
+    task; large exports should come in many files. Spark splits the others.
     """
     date_formats = date_formats or {}
     for name, path in files.items():
-        df = read_csv_table(spark, path, spec(table_specs[name]), date_format=date_formats.get(name, "yyyy-MM-dd"),
-                            multiline=name in FREE_TEXT_TABLES)
+        table = spec(table_specs[name])
+        df = read_csv_table(spark, path, table, date_format=date_formats.get(name, "yyyy-MM-dd"),
+                            multiline=any(isinstance(kind, StringType) for _, kind in table.columns))
         save_table(spark, df, namespace, name, location)
     return rows_loaded(spark, namespace, list(files))
 

@@ -4,8 +4,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql.types import StringType
 
-from quarry.plans.loading import employees_with_default_status, load_csv_tables
+from quarry.plans.loading import SALES_FILES, WORKFORCE_FILES, employees_with_default_status, load_csv_tables
 from quarry.sources.csv import read_csv_table
 from quarry.sources.schemas import spec
 
@@ -81,3 +82,29 @@ def _pad(df, full):
         if c not in df.columns and c != "status":
             df = df.withColumn(c, F.lit(None))
     return df
+
+
+def test_text_of_every_table_keeps_its_line_breaks(spark):
+    files = SALES_FILES | WORKFORCE_FILES
+    paths, texts = {}, 0
+    for name, source in files.items():
+        table = spec(source)
+        strings = [isinstance(kind, StringType) for _, kind in table.columns]
+        row = ",".join('"first\r\nsecond\n"' if text else "" for text in strings)
+        paths[name] = _write(f"{','.join(table.names)}\n{row}\n")
+        texts += sum(strings)
+    load_csv_tables(spark, paths, files, "linebreaks", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    stored = [value for name in files for value in spark.table(f"linebreaks.{name}").first() if value is not None]
+    assert stored == ["first\r\nsecond\n"] * texts and texts == 19
+
+
+def test_order_lines_are_read_by_several_tasks(spark):
+    header = ",".join(spec("ec_order_items").names)
+    path = _write(header + "\n" + "\n".join(f"{k},1,2,3,4.50" for k in range(200_000)) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        lines = read_csv_table(spark, path, spec("ec_order_items"), multiline=False)
+        assert lines.rdd.getNumPartitions() > 1 and lines.count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
