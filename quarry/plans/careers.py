@@ -114,6 +114,21 @@ def training_impact(training: DataFrame, reviews: DataFrame) -> DataFrame:
         "program_id", "passed")
 
 
+def review_managers(reviews: DataFrame, history: DataFrame) -> DataFrame:
+    """Each review with the manager in charge of the employee on its day, and whether that manager wrote it.
+
+    The manager is missing if the recorded history begins later or names none yet. Reviews are dealt out by employee,
+    as the periods are, so a review meets only the few periods of its own employee.
+    """
+    written = distinct_rows_by(reviews.select("review_id", "employee_id", "review_date", "reviewer_id"), "employee_id")
+    in_charge = job_periods(history).select(F.col("employee_id").alias("_employee"), "valid_from", "valid_to", "manager_id")
+    on_the_day = ((F.col("employee_id") == F.col("_employee")) & (F.col("valid_from") <= F.col("review_date"))
+                  & (F.col("valid_to").isNull() | (F.col("review_date") <= F.col("valid_to"))))
+    return written.join(in_charge, on_the_day, "left").select(
+        "review_id", "employee_id", "review_date", "reviewer_id", "manager_id",
+        (F.col("reviewer_id") == F.col("manager_id")).alias("by_manager"))
+
+
 def run_job_periods(spark: SparkSession, tables: str) -> DataFrame:
     return job_periods(read_table(spark, tables, "hr_job_history"))
 
@@ -130,3 +145,8 @@ def run_promotion_follow_up(spark: SparkSession, tables: str) -> DataFrame:
 def run_training_impact(spark: SparkSession, tables: str) -> DataFrame:
     return training_impact(read_table(spark, tables, "hr_employee_training"),
                            read_table(spark, tables, "hr_performance_reviews"))
+
+
+def run_review_managers(spark: SparkSession, tables: str) -> DataFrame:
+    return review_managers(read_table(spark, tables, "hr_performance_reviews"),
+                           read_table(spark, tables, "hr_job_history"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions import month_key
 from quarry.operators.components import component_roots
 from quarry.operators.dedupe import distinct_by_key
 from quarry.operators.joins import completed_lines, completed_orders, frequent_keys, join_spread
@@ -103,6 +104,30 @@ def customer_identities(customers: DataFrame) -> DataFrame:
     return people.join(sizes, "person_id").select("customer_id", "person_id", "account_count")
 
 
+def sales_subtotals(orders: DataFrame, order_items: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue and distinct buyers by month, country and category, with every subtotal.
+
+    A column that is totalled is missing and marked so. Lines are first summed per full combination, with a sketch of
+    their buyers. Only these sums and sketches are repeated for the eight ways to total, so the subtotals never count
+    lines again. Buyer numbers are estimates with a standard error below 1 %.
+    """
+    countries = customers.groupBy("customer_id").agg(F.min("country").alias("country"))
+    lines = completed_lines(order_items, orders, order_columns=("customer_id", "order_date"))
+    priced = join_spread(lines, distinct_by_key(products, "product_id", ["category"]), "product_id", "order_id",
+                         frequent_keys(order_items, "product_id"))
+    # One row per customer, month and category meets the customers, however many orders a shared account has.
+    bought = priced.groupBy("customer_id", month_key("order_date").alias("month"), "category").agg(
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"))
+    single = bought.join(countries, "customer_id", "left").groupBy("month", "country", "category").agg(
+        F.sum("_revenue").alias("_revenue"), F.hll_sketch_agg("customer_id", 14).alias("_buyers"))
+    totals = single.cube("month", "country", "category").agg(
+        F.sum("_revenue").cast("decimal(20,2)").alias("revenue"), F.hll_union_agg("_buyers").alias("_buyers"),
+        *[(F.grouping(c) == 1).alias(name) for c, name in
+          (("month", "all_months"), ("country", "all_countries"), ("category", "all_categories"))])
+    return totals.select("month", "country", "category", "all_months", "all_countries", "all_categories", "revenue",
+                         F.coalesce(F.hll_sketch_estimate("_buyers"), F.lit(0)).alias("buyers"))
+
+
 def run_net_sales(spark: SparkSession, tables: str) -> DataFrame:
     return net_sales(*(read_table(spark, tables, t) for t in ("ec_orders", "ec_order_items", "ec_products")))
 
@@ -113,3 +138,8 @@ def run_revenue_drivers(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_customer_identities(spark: SparkSession, tables: str) -> DataFrame:
     return customer_identities(read_table(spark, tables, "ec_customers"))
+
+
+def run_sales_subtotals(spark: SparkSession, tables: str) -> DataFrame:
+    names = ("ec_orders", "ec_order_items", "ec_products", "ec_customers")
+    return sales_subtotals(*(read_table(spark, tables, t) for t in names))

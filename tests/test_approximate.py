@@ -2,8 +2,9 @@
 
 import pytest
 
-from quarry.plans import sales_analytics, workforce_analytics
-from tests.oracle import duck_connection
+from quarry.plans import sales_analytics, sales_drivers, workforce_analytics
+from quarry.plans.reference_sql import reference_sql
+from tests.oracle import duck_connection, duck_rows, rows_of
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -71,3 +72,15 @@ def test_heavy_hitters_cover_every_frequent_product(spark, tables):
             assert p not in got
     for p, c in got.items():
         assert abs(c - exact[p]) <= 0.001 * n
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_subtotals_hold_exact_revenue_and_buyers_within_five_percent(spark, data_root, tables):
+    root = f"{data_root}/{tables}"
+    columns, expected = duck_rows(duck_connection(root), reference_sql("sales_subtotals_exact"))
+    found = sales_drivers.run_sales_subtotals(spark, root)
+    assert found.columns == columns and [t for _, t in found.dtypes][3:] == ["boolean"] * 3 + ["decimal(20,2)", "bigint"]
+    exact = {r[:7]: int(r[7][1]) for r in expected}
+    rows = {r[:7]: int(r[7][1]) for r in rows_of(found)}
+    assert rows.keys() == exact.keys() and len(rows) == found.count()
+    assert all(abs(n - exact[k]) <= max(1, 0.05 * exact[k]) for k, n in rows.items())
