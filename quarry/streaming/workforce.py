@@ -1,4 +1,4 @@
-"""Streaming workforce jobs: live training pass rates and each employee's latest review."""
+"""Streaming workforce jobs: live training pass rates, each employee's latest review and current position."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import percent_of
-from quarry.streaming.common import read_stream, start, write_batch_folder
+from quarry.plans.careers import JOB
+from quarry.streaming.common import read_stream, start, write_changes
 
 
 def training_pass_rate_stream(spark: SparkSession, source: str, programs: DataFrame, result_path: str,
@@ -26,7 +27,7 @@ def training_pass_rate_stream(spark: SparkSession, source: str, programs: DataFr
         out = df.join(names, "program_id", "left").select(
             "program_id", "program_name", "attempts", "passes",
             percent_of("passes", "attempts", 2).alias("pass_rate"))
-        write_batch_folder(out, result_path, batch_id)
+        write_changes(out, result_path, "program_id", batch_id)
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(finish)
     return start(writer, available_now=available_now)
@@ -48,7 +49,27 @@ def latest_review_stream(spark: SparkSession, source: str, table_path: str, chec
 
     def finish(df: DataFrame, batch_id: int) -> None:
         latest = df.select("employee_id", "r.review_id", "r.review_date", "r.performance_score", "r.promotion_ready")
-        write_batch_folder(latest, table_path, batch_id)
+        write_changes(latest, table_path, "employee_id", batch_id)
+
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(finish)
+    return start(writer, available_now=available_now)
+
+
+def current_positions_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str, *,
+                             max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Keep a table of every employee's title, department, manager and salary as job changes arrive in any order.
+
+    Each value is that of the latest change that fills it: by effective date, then by change id. State holds one such
+    value per employee and column, so an older change that arrives later fills only what no newer one has filled, and
+    copies change nothing. Each batch writes the employees whose changes arrived in it, to be read by ``current_rows``.
+    """
+    changes = read_stream(spark, source, "hr_job_history", max_files_per_trigger)
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("effective_date", "change_id", c))).alias(c) for c in JOB]
+    agg = changes.groupBy("employee_id").agg(*latest, F.max("effective_date").alias("changed_on"))
+
+    def finish(df: DataFrame, batch_id: int) -> None:
+        values = [F.col(c)[c].alias(c) for c in JOB]
+        write_changes(df.select("employee_id", *values, "changed_on"), table_path, "employee_id", batch_id)
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(finish)
     return start(writer, available_now=available_now)
