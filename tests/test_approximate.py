@@ -2,7 +2,7 @@
 
 import pytest
 
-from quarry.plans import sales_analytics, sales_drivers, workforce_analytics
+from quarry.plans import buyers, sales_analytics, sales_drivers, workforce_analytics
 from quarry.plans.reference_sql import reference_sql
 from tests.oracle import duck_connection, duck_rows, rows_of
 
@@ -84,3 +84,18 @@ def test_subtotals_hold_exact_revenue_and_buyers_within_five_percent(spark, data
     rows = {r[:7]: int(r[7][1]) for r in rows_of(found)}
     assert rows.keys() == exact.keys() and len(rows) == found.count()
     assert all(abs(n - exact[k]) <= max(1, 0.05 * exact[k]) for k, n in rows.items())
+
+
+def test_shared_buyers_lie_within_five_percent(spark, tables):
+    sets = {}
+    for category, customer in duck_connection(tables).execute(
+            "SELECT DISTINCT lower(rtrim(p.category)), o.customer_id FROM ec_orders o JOIN ec_order_items i USING (order_id) "
+            "JOIN ec_products p USING (product_id) WHERE lower(rtrim(o.status)) = 'completed' AND o.customer_id IS NOT NULL "
+            "AND o.order_date BETWEEN '2024-11-15' AND '2024-12-24'").fetchall():
+        sets.setdefault(category, set()).add(customer)
+    rows = buyers.run_shared_buyers(spark, tables).collect()
+    assert {(r.category_a, r.category_b) for r in rows} == {(a, b) for a in sets for b in sets if a < b}
+    for r in rows:
+        a, b = sets[r.category_a], sets[r.category_b]
+        assert abs(r.buyers_a - len(a)) <= max(1, 0.05 * len(a)) and abs(r.buyers_b - len(b)) <= max(1, 0.05 * len(b))
+        assert abs(r.shared - len(a & b)) <= max(1, 0.05 * len(a | b))
