@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.sales_analytics import email_key
+from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 
@@ -33,18 +34,22 @@ def similar_accounts(customers: DataFrame) -> DataFrame:
                              _plain("city").alias("city"))
     named = parts.where("first <> '' and last <> '' and city <> ''").select(
         "customer_id", F.concat_ws(" ", "first", "last").alias("name"), "city").distinct()
-    entry = F.struct("name", "city")
-    forms = named.select("name", "city").distinct().withColumn("name_form", F.explode(_shortened("name"))).withColumn(
-        "city_form", F.explode(_shortened("city"))).select(F.xxhash64("name_form", "city_form").alias("form"), entry.alias("entry"))
-    a, b = forms.alias("a"), forms.alias("b")
-    met = a.join(b, F.expr("a.form = b.form and a.entry < b.entry")).where(
-        "levenshtein(a.entry.name, b.entry.name) <= 1 and levenshtein(a.entry.city, b.entry.city) <= 1").select(
+    checkpoint_root(customers.sparkSession)
+    entries = named.select("name", "city").distinct().withColumn("entry", F.monotonically_increasing_id()).checkpoint()
+    forms = entries.select("entry", F.transform(_shortened("name"), lambda s: F.xxhash64(s)).alias("names"),
+                           F.transform(_shortened("city"), lambda s: F.xxhash64(s)).alias("cities")).select(
+        "entry", F.explode("names").alias("name"), "cities").select("entry", "name", F.explode("cities").alias("city"))
+    # Only numbers are shuffled: an entry has about a hundred forms. Hashes that meet by chance fail the comparison.
+    listed = forms.select("entry", F.xxhash64("name", "city").alias("form"))
+    met = listed.alias("a").join(listed.alias("b"), F.expr("a.form = b.form and a.entry < b.entry")).select(
         F.col("a.entry").alias("one"), F.col("b.entry").alias("other")).distinct()
-    alike = met.unionByName(named.select(entry.alias("one"), entry.alias("other")).distinct())
+    compared = met.join(entries.alias("a"), F.expr("one = a.entry")).join(entries.alias("b"), F.expr("other = b.entry"))
+    alike = compared.where("levenshtein(a.name, b.name) <= 1 and levenshtein(a.city, b.city) <= 1").select(
+        "one", "other").unionByName(entries.select(F.col("entry").alias("one"), F.col("entry").alias("other")))
 
     address = email_key("email")
     addresses = customers.groupBy("customer_id").agg(F.collect_set(F.when(address != "", address)).alias("addresses"))
-    held = named.join(addresses, "customer_id").select("customer_id", entry.alias("entry"), "addresses")
+    held = named.join(entries, ["name", "city"]).join(addresses, "customer_id").select("customer_id", "entry", "addresses")
     pairs = alike.join(held.alias("x"), F.expr("one = x.entry")).join(held.alias("y"), F.expr("other = y.entry")).where(
         "x.customer_id <> y.customer_id and not arrays_overlap(x.addresses, y.addresses)")
     return pairs.select(F.least("x.customer_id", "y.customer_id").alias("customer_a"),
