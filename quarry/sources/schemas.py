@@ -1,4 +1,4 @@
-"""Declared schemas of the nine sales and workforce tables and of the job history.
+"""Declared schemas of the nine sales and workforce tables, the job history and the event log.
 
 Each spec records the column types, the key, the columns that must never be
 NULL, declared text lengths, defaults, documented value ranges and references
@@ -15,11 +15,13 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 
@@ -135,7 +137,14 @@ _JOB_HISTORY = TableSpec(
     key="change_id",
 )
 
-TABLES: dict[str, TableSpec] = {t.name: t for t in (*_SALES, *_WORKFORCE, _JOB_HISTORY)}
+_EVENTS = TableSpec(
+    name="events",
+    columns=(("event_id", LongType()), ("ts", TimestampNTZType()), ("user_id", LongType()), ("event_type", StringType()),
+             ("value", DoubleType()), ("props", StringType())),
+    key="event_id",
+)
+
+TABLES: dict[str, TableSpec] = {t.name: t for t in (*_SALES, *_WORKFORCE, _JOB_HISTORY, _EVENTS)}
 SALES_TABLES = tuple(t.name for t in _SALES)
 WORKFORCE_TABLES = tuple(t.name for t in _WORKFORCE)
 
