@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import exact_mean, percent_of, percent_ratio, status_norm, to_date_lit
+from quarry.functions import exact_mean, month_index, percent_of, percent_ratio, status_norm, to_date_lit
 from quarry.operators.dedupe import distinct_by_key, distinct_rows_by
 from quarry.sources.tables import read_table
 
@@ -129,6 +129,71 @@ def review_managers(reviews: DataFrame, history: DataFrame) -> DataFrame:
         (F.col("reviewer_id") == F.col("manager_id")).alias("by_manager"))
 
 
+def payroll_by_month(employees: DataFrame, history: DataFrame, first_month: dt.date = dt.date(2019, 1, 1),
+                     months: int = 72, placeholder: dt.date = dt.date(1900, 1, 1)) -> DataFrame:
+    """Headcount and total salary at each month end by department, with the departments and salaries in force then.
+
+    Staff whose recorded history begins later, or who have none, count without department and salary. A stay in a
+    department adds at its first month end and subtracts at the first one after it; running sums of these changes give
+    every month, so nobody is expanded into one row per month.
+    """
+    base = first_month.year * 12 + first_month.month - 1
+
+    def place(day: str):
+        return F.least(F.greatest(month_index(day) - base, F.lit(0)), F.lit(months))
+
+    staff = distinct_by_key(employees, "employee_id", ["dept_id", "hire_date", "termination_date"]).where(
+        "hire_date is not null")
+    left = F.when(F.col("termination_date") != F.lit(placeholder), place("termination_date"))
+    employed = staff.select("employee_id", place("hire_date").alias("hired"), F.coalesce(left, F.lit(months)).alias("left"))
+    in_order = Window.partitionBy("employee_id").orderBy("valid_from")
+    periods = job_periods(history).where("valid_from is not null").select(
+        "employee_id", "dept_id", "salary", place("valid_from").alias("since"),
+        F.when(F.col("valid_to").isNotNull(), place(F.date_add("valid_to", 1))).otherwise(months).alias("until"),
+        F.row_number().over(in_order).alias("number"))
+    # The time before the first period is one too, with nothing known.
+    unknown = periods.where("number = 1").select(
+        "employee_id", F.lit(None).alias("dept_id"), F.lit(None).alias("salary"), F.lit(0).alias("since"),
+        F.col("since").alias("until"))
+    stays = employed.join(periods.drop("number").unionByName(unknown), "employee_id", "left").select(
+        "dept_id", "salary", F.greatest("hired", "since").alias("since"), F.least("left", "until").alias("until")).where(
+        "since < until")
+    turns = stays.select("dept_id", "salary", F.inline(F.array(
+        F.struct(F.col("since").alias("month"), F.lit(1).alias("sign")),
+        F.struct(F.col("until").alias("month"), F.lit(-1).alias("sign")))))
+    changes = turns.groupBy("dept_id", "month").agg(
+        F.sum("sign").alias("staff"), F.sum(F.when(F.col("salary").isNotNull(), F.col("sign"))).alias("paid"),
+        F.sum(F.col("salary") * F.col("sign")).alias("pay"))
+    every_month = changes.select("dept_id").distinct().select("dept_id", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("month"))
+    so_far = Window.partitionBy("dept_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    filled = every_month.unionByName(changes, allowMissingColumns=True).groupBy("dept_id", "month").agg(
+        *[F.sum(c).alias(c) for c in ("staff", "paid", "pay")])
+    totals = filled.select("dept_id", "month", *[F.sum(c).over(so_far).alias(c) for c in ("staff", "paid", "pay")])
+    label = F.date_format(F.add_months(F.lit(first_month), F.col("month")), "yyyy-MM")
+    return totals.where((F.col("staff") > 0) & (F.col("month") < months)).select(
+        label.alias("month"), "dept_id", F.col("staff").alias("headcount"),
+        F.when(F.col("paid") > 0, F.col("pay")).cast("decimal(20,2)").alias("total_salary")).orderBy(
+        "month", F.asc_nulls_first("dept_id"))
+
+
+def record_mismatches(employees: DataFrame, history: DataFrame) -> DataFrame:
+    """Where the employee table differs from the last recorded title, department, manager or salary, both as text.
+
+    Titles compare ignoring case and trailing spaces. What was never recorded isn't checked.
+    """
+    recorded = job_periods(history).where("valid_to is null").select("employee_id", F.struct(*JOB).alias("recorded"))
+    current = distinct_by_key(employees, "employee_id", JOB).select("employee_id", F.struct(*JOB).alias("current"))
+
+    def compared(column: str):
+        now, then = F.col("current")[column], F.col("recorded")[column]
+        same = status_norm(now) == status_norm(then) if column == "job_title" else now == then
+        return F.struct(F.lit(column).alias("column_name"), now.cast("string").alias("current_value"),
+                        then.cast("string").alias("recorded_value"), F.coalesce(same, F.lit(False)).alias("same"))
+
+    checks = current.join(recorded, "employee_id").select("employee_id", F.inline(F.array(*map(compared, JOB))))
+    return checks.where("recorded_value is not null and not same").drop("same").distinct()
+
+
 def run_job_periods(spark: SparkSession, tables: str) -> DataFrame:
     return job_periods(read_table(spark, tables, "hr_job_history"))
 
@@ -150,3 +215,11 @@ def run_training_impact(spark: SparkSession, tables: str) -> DataFrame:
 def run_review_managers(spark: SparkSession, tables: str) -> DataFrame:
     return review_managers(read_table(spark, tables, "hr_performance_reviews"),
                            read_table(spark, tables, "hr_job_history"))
+
+
+def run_payroll_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    return payroll_by_month(read_table(spark, tables, "hr_employees"), read_table(spark, tables, "hr_job_history"))
+
+
+def run_record_mismatches(spark: SparkSession, tables: str) -> DataFrame:
+    return record_mismatches(read_table(spark, tables, "hr_employees"), read_table(spark, tables, "hr_job_history"))

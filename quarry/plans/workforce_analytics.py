@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions import exact_mean, full_name, ladder, month_index, percent_of, status_is
+from quarry.functions import exact_mean, full_name, ladder, month_index, percent_of, percent_ratio, status_is, status_norm
 from quarry.functions.keys import date_score_key, key_score
 from quarry.operators.dedupe import distinct_by_key
 from quarry.operators.graph import reporting_chain, total_reports
@@ -282,6 +282,23 @@ def compa_ratio(employees: DataFrame, bands=PAY_BANDS, default: str = PAY_BAND_D
         ladder("compa_ratio", bands, default))).orderBy(F.asc_nulls_first("job_title"), "employee_id")
 
 
+def pay_gap_by_tenure(employees: DataFrame) -> DataFrame:
+    """Each active employee's salary against the median of their peers: hired in the same year with the same title.
+
+    Titles compare ignoring case and trailing spaces. Employees without a title, hire date or salary, and those without
+    peers, have no row. A median of cents has at most three decimals, so twice the gap and twice the median are exact.
+    """
+    known = "hire_date is not null and salary is not null and job_title is not null"
+    active = _employees(employees, "hire_date", "job_title", "salary", "status").where(
+        status_is("status", "active")).where(known).select(
+        "employee_id", F.year("hire_date").alias("hire_year"), "job_title", status_norm("job_title").alias("_title"), "salary")
+    medians = exact_median(active, ["hire_year", "_title"], "salary", count_alias="peer_count", median_alias="_median")
+    median = F.col("_median").cast("decimal(18,3)")
+    return active.join(medians.where("peer_count > 1"), ["hire_year", "_title"]).select(
+        "employee_id", "hire_year", "job_title", "salary", "peer_count", median.alias("median_salary"),
+        percent_ratio((F.col("salary") - median) * 2, median * 2, 2).alias("gap_pct")).orderBy("gap_pct", "employee_id")
+
+
 def review_score_distribution(employees: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews per department id and review year in score bands, with the mean score.
 
@@ -384,5 +401,9 @@ def run_compa_ratio(spark: SparkSession, tables: str) -> DataFrame:
     return compa_ratio(_t(spark, tables, "hr_employees"))
 
 
+def run_pay_gap_by_tenure(spark: SparkSession, tables: str) -> DataFrame:
+    return pay_gap_by_tenure(_t(spark, tables, "hr_employees"))
+
+
 def run_review_score_distribution(spark: SparkSession, tables: str) -> DataFrame:
     return review_score_distribution(_t(spark, tables, "hr_employees"), _t(spark, tables, "hr_performance_reviews"))
