@@ -4,6 +4,10 @@ Every window of words has a minimiser: the run of a few words within it whose ha
 share it and travel together, as one string of packed words, to the bucket that the minimiser names. Equal windows have
 equal minimisers, so they meet in one bucket, where sorting groups them and shows the first document of each.
 
+A common phrase can be the minimiser of more windows than a bucket should hold. A sample shows such minimisers before the
+texts are cut. Their windows go by a longer run of words instead, and where that is too common as well, by all their
+words. The choice follows from a window's words alone, so equal windows still meet.
+
 Strings that several documents repeat within one input batch are settled there and then: all but the first document's
 copies are known to be repeats, and only that one travels on. So a passage's bucket gets one copy of it per batch.
 """
@@ -25,6 +29,8 @@ from quarry.llm.words import WordHashes, spaced_words, window_hashes
 
 _GROUP_CHARS = 8_000_000
 _MINIMISER_WORDS = 3
+# A minimiser is common only if the sample holds at least so many of its windows.
+_LEAST_COMMON = 100
 _HASHES = WordHashes()
 _SENT = pa.schema([("bucket", pa.int32()), ("doc_id", pa.list_(pa.int64())), ("text_hash", pa.list_(pa.int32())),
                    ("start", pa.list_(pa.int32())), ("count", pa.list_(pa.int32())), ("packed", pa.binary())])
@@ -57,7 +63,53 @@ def _merged(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.n
     return owner[new], start[new], end[last]
 
 
-def _cut(ids: np.ndarray, keys: np.ndarray, texts: list[str], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _run_lengths(length: int) -> tuple[int, int]:
+    """Words in a minimiser, and in the longer run that takes its place where it is too common."""
+    return _MINIMISER_WORDS, (_MINIMISER_WORDS + length + 1) // 2
+
+
+def _minimisers(hashes: np.ndarray, length: int, common: list[np.ndarray]) -> np.ndarray:
+    """What each window of word hashes goes by. ``common`` has the sorted keys that are too common, by run length."""
+    short, long = _run_lengths(length)
+    least = _least_in_window(window_hashes(hashes, short), length - short + 1)
+    if len(common[0]):
+        busy = np.isin(least, common[0])
+        longer = _least_in_window(window_hashes(hashes, long), length - long + 1)
+        least = np.where(busy, longer, least)
+        busy &= np.isin(longer, common[1])
+        if busy.any():
+            least = np.where(busy, window_hashes(hashes, length), least)
+    return least
+
+
+def _common_minimisers(texts: DataFrame, length: int, buckets: int) -> list[np.ndarray]:
+    """Minimisers, and longer runs, that stand for more of the windows than an average bucket holds.
+
+    There can be no more than ``buckets`` of either kind. They only decide where windows meet, never what is found.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch["text"]:
+                hashes = _HASHES.of(spaced_words(value.as_py()))
+                if len(hashes) < length:
+                    continue
+                for kind, run in enumerate(_run_lengths(length)):
+                    least, counts = np.unique(_least_in_window(window_hashes(hashes, run), length - run + 1), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(least), kind, np.int32)), pa.array(least.view(np.int64)), pa.array(counts)],
+                        ["kind", "least", "windows"])
+
+    per_key = texts.mapInArrow(counted, "kind int, least long, windows long").groupBy("kind", "least").agg(
+        F.sum("windows").alias("windows"))
+    totals = per_key.groupBy("kind").agg(F.sum("windows").alias("total"))
+    common = per_key.join(F.broadcast(totals), "kind").where(
+        (F.col("windows") > F.col("total") / buckets) & (F.col("windows") >= _LEAST_COMMON)).select("kind", "least").collect()
+    return [np.sort(np.array([r.least for r in common if r.kind == kind], np.int64).view(np.uint64)) for kind in (0, 1)]
+
+
+def _cut(ids: np.ndarray, keys: np.ndarray, texts: list[str], length: int, buckets: int,
+         common: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Super windows of some texts by bucket, and, with a null string, word spans already known to be repeats."""
     each = [spaced_words(t) for t in texts]
     words = [w for own in each for w in own]
@@ -66,7 +118,7 @@ def _cut(ids: np.ndarray, keys: np.ndarray, texts: list[str], length: int, bucke
     counts = np.fromiter(map(len, each), np.int64, len(each))
     owner, first_word = np.repeat(np.arange(len(each)), counts), np.cumsum(counts) - counts
     del each
-    least = _least_in_window(window_hashes(_HASHES.of(words), _MINIMISER_WORDS), length - _MINIMISER_WORDS + 1)
+    least = _minimisers(_HASHES.of(words), length, common)
     starts = np.flatnonzero(owner[: len(least)] == owner[length - 1 :])
     if not len(starts):
         return
@@ -143,17 +195,19 @@ def _repeats(rows: list[dict], length: int) -> tuple[np.ndarray, ...]:
 
 
 def repeated_spans(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", window_words: int = 13,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, sample: float = 0.01) -> DataFrame:
     """Spans (doc_id, text_hash, start, end) of words in windows that a document with a smaller id also holds.
 
     Words are counted from 0; spans of one document may overlap. There are four buckets for each shuffle partition
-    unless given; one bucket's text is held in memory. Documents without an id take no part.
+    unless given; one bucket's text is held in memory. Documents without an id take no part. ``sample`` is the share of
+    documents that is searched for minimisers too common for one bucket; it has no effect on the spans.
     """
     if window_words <= _MINIMISER_WORDS:
         raise ValueError(f"windows need more than {_MINIMISER_WORDS} words")
     buckets = buckets or 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own = documents.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
         F.col(doc_id).cast("long").alias("doc_id"), F.hash(text).alias("text_hash"), F.col(text).alias("text"))
+    common = _common_minimisers(own.select("text").sample(sample, seed=1), window_words, buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,7 +215,7 @@ def repeated_spans(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
             sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
             limits = np.flatnonzero(np.diff(sizes // _GROUP_CHARS)) + 1
             for a, b in zip([0, *limits], [*limits, len(ids)], strict=True):
-                yield from _cut(ids[a:b], keys[a:b], batch["text"][a:b].to_pylist(), window_words, buckets)
+                yield from _cut(ids[a:b], keys[a:b], batch["text"][a:b].to_pylist(), window_words, buckets, common)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(rows: list[dict]) -> pa.RecordBatch:
@@ -190,13 +244,15 @@ def repeated_spans(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
 
 
 def remove_repeated_passages(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                             window_words: int = 13, buckets: int | None = None) -> DataFrame:
+                             window_words: int = 13, buckets: int | None = None,
+                             sample: float = 0.01) -> DataFrame:
     """One row per document row: doc_id, n_words, n_removed and text, its kept words joined by single spaces.
 
     Missing and empty texts have no words, and rows without an id are kept whole. Rows that share an id are one
     document's: neither is earlier.
     """
-    spans = repeated_spans(documents, doc_id=doc_id, text=text, window_words=window_words, buckets=buckets)
+    spans = repeated_spans(documents, doc_id=doc_id, text=text, window_words=window_words, buckets=buckets,
+                           sample=sample)
     by_text = spans.groupBy("doc_id", "text_hash").agg(F.collect_list("start").alias("starts"),
                                                        F.collect_list("end").alias("ends"))
 

@@ -39,6 +39,38 @@ def test_random_passages_match_brute_force(spark, monkeypatch, group_chars, part
     assert removed(documents, 6, 7) == brute_force(rows, 6)
 
 
+@pytest.mark.parametrize("phrase_words", [3, 9, 13])
+def test_a_phrase_in_every_document_fills_no_bucket(spark, phrase_words):
+    import numpy as np
+
+    rng, length, buckets = random.Random(phrase_words), 13, 40
+    phrase = [f"p{k}" for k in range(phrase_words)]
+    rows = []
+    for i in range(400):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        for k in (45, 30, 15):
+            words[k:k] = phrase
+        rows.append((i, " ".join(words)))
+    rows += [(500 + i, rows[i][1]) for i in range(0, 400, 9)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    common = substring_dedup._common_minimisers(documents.select("text"), length, buckets)
+
+    def fullest(keys):
+        """Distinct windows in the fullest bucket, as a multiple of the mean."""
+        held = {}
+        for _, text in rows:
+            words = text.encode().split()
+            least = substring_dedup._minimisers(substring_dedup._HASHES.of(words), length, keys)
+            for k, key in enumerate(least.tolist()):
+                held.setdefault(key % buckets, set()).add(tuple(words[k : k + length]))
+        return max(map(len, held.values())) * buckets / sum(map(len, held.values()))
+
+    none = [np.empty(0, np.uint64)] * 2
+    assert fullest(common) < 2 and (phrase_words == 3 or fullest(none) > 3)
+    found = substring_dedup.remove_repeated_passages(documents, window_words=length, buckets=buckets, sample=1.0).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_removed, r.text) for r in found), key=str) == brute_force(rows, length)
+
+
 def test_equal_hashes_of_different_windows_are_told_apart(monkeypatch):
     import numpy as np
     import zstandard
