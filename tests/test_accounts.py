@@ -43,3 +43,18 @@ def test_all_pairs_are_found(spark, data_root, tables):
     found = [tuple(r) for r in accounts.run_similar_accounts(spark, f"{data_root}/{tables}").collect()]
     rows = spark.read.parquet(f"{data_root}/{tables}/ec_customers.parquet").collect()
     assert len(found) == len(set(found)) and set(found) == _all_pairs(rows)
+
+
+def test_many_accounts_of_one_name_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(accounts, "_BLOCK", 4)
+    # Made up: guests, some of whom also gave another city or share an address.
+    rows = [{"customer_id": k % 30, "first_name": "Guest", "last_name": "Checkout" if k % 7 else "Checkouts",
+             "city": "Oslo" if k % 5 else "Osla", "email": f"{k % 11}@x.test"} for k in range(45)]
+    customers = table(spark, "ec_customers", rows)
+    found = accounts.similar_accounts(customers)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(_all_pairs(rows))
+
+
+def test_no_table_of_forms_goes_through_the_driver(spark):
+    texts = spark.sql("select * from values ('Ann Lee'), ('Anne Lee') as t(text)")
+    assert "Broadcast" not in accounts._near(texts)._jdf.queryExecution().sparkPlan().toString()
