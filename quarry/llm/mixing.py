@@ -3,7 +3,7 @@
 Each source's share of all tokens is raised to a common exponent and normalised. The exponent is found by bisection: the
 largest one, closest to the natural mix, whose weights reach a target entropy and repeat no source too often. A source's
 documents are dealt into blocks in random order; it contributes whole passes over them and one partial pass that ends
-where its budget of tokens does. Tokens are estimated from bytes, by the ratio that a sample of each source has.
+where its budget of tokens does. The tokens of every document are counted, unless a column has them.
 """
 
 from __future__ import annotations
@@ -76,21 +76,12 @@ def source_counts(rows: DataFrame, *values: Column) -> list:
     return counts
 
 
-def tokens_per_byte(documents: DataFrame, tokenizer_path: str, *, doc_id: str = "doc_id", text: str = "text",
-                    source: str = "source", sample: int = 500) -> dict:
-    """Tokens per UTF-8 byte of each source, counted exactly on about ``sample`` of its documents, picked by a hash.
-
-    A source whose sampled texts are all empty has ratio 0.
-    """
-    own = documents.select(F.col(source).alias("_source"), F.col(text).alias("_text"), _draw(
-        F.col(doc_id), F.col(text), seed=5).alias("_draw"))
-    sizes = source_counts(own, F.count("*").alias("n"))
-    parts = documents.sparkSession.createDataFrame([(r["_source"], sample / r["n"]) for r in sizes],
-                                                   f"_of {dict(own.dtypes)['_source']}, _part double")
-    picked = own.join(F.broadcast(parts), F.expr("_source <=> _of and _draw < _part")).select("_source", "_text")
-    counted = with_token_counts(picked, tokenizer_path, text="_text", output="_tokens")
+def tokens_per_byte(documents: DataFrame, tokenizer_path: str, *, text: str = "text", source: str = "source") -> dict:
+    """Tokens per UTF-8 byte of each source, over all of its documents; 0 for a source whose texts are all empty."""
+    own = documents.select(F.col(source).alias("_source"), F.col(text).alias("_text"))
+    counted = with_token_counts(own, tokenizer_path, text="_text", output="_tokens")
     found = source_counts(counted, F.sum("_tokens").alias("n"), F.sum(F.octet_length("_text")).alias("bytes"))
-    return {r["_source"]: 0.0 for r in sizes} | {r["_source"]: r["n"] / r["bytes"] for r in found if r["bytes"]}
+    return {r["_source"]: r["n"] / r["bytes"] if r["bytes"] else 0.0 for r in found}
 
 
 def _draw(*key: Column, seed: int, epoch: Column | int = 0) -> Column:
@@ -106,7 +97,7 @@ def mix_sources(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "te
                 seed: int = 17) -> DataFrame:
     """The mixed corpus: the columns of ``documents`` and epoch, block and block_order, which are replaced if present.
 
-    Tokens are read from the column ``tokens`` or estimated from bytes for the vocabulary at ``tokenizer_path``, which is
+    Tokens are read from the column ``tokens`` or counted with the vocabulary at ``tokenizer_path``, which is
     word_bpe_49k.json in the folder TOKENIZER_DIR unless given. The budget is the corpus's own number of tokens unless
     given; each source misses its part of it by less than one document. A document appears once in every pass that takes
     it. Blocks hold about ``block_tokens`` each and have the target mix; reading them in order, sorted by block_order
@@ -114,15 +105,14 @@ def mix_sources(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "te
     texts without tokens come along in whole passes and, like others, in the partial one up to its cut.
     """
     spark = documents.sparkSession
-    count = F.col(tokens).cast("long") if tokens else F.octet_length(text).cast("long")
-    keys = documents.select(F.col(source).alias("_source"), F.coalesce(count, F.lit(0)).alias("_tokens"),
-                            _draw(F.col(doc_id), F.col(text), seed=seed).alias("_draw"))
-    if not tokens:
+    draw = _draw(F.col(doc_id), F.col(text), seed=seed).alias("_draw")
+    if tokens:
+        keys = documents.select(F.col(source).alias("_source"), F.coalesce(
+            F.col(tokens).cast("long"), F.lit(0)).alias("_tokens"), draw)
+    else:
         path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-        ratios = tokens_per_byte(documents, path, doc_id=doc_id, text=text, source=source)
-        known = spark.createDataFrame(list(ratios.items()), f"_of {dict(keys.dtypes)['_source']}, _ratio double")
-        keys = keys.join(F.broadcast(known), F.expr("_source <=> _of")).select(
-            "_source", F.ceil(F.col("_tokens") * F.col("_ratio")).alias("_tokens"), "_draw")
+        texts = documents.select(F.col(source).alias("_source"), F.col(text).alias("_text"), draw)
+        keys = with_token_counts(texts, path, text="_text", output="_tokens").select("_source", "_tokens", "_draw")
     keys = saved(keys.withColumn("_slice", F.floor(F.col("_draw") * _SLICES).cast("int")))
     slices = saved(keys.groupBy("_source", "_slice").agg(F.sum("_tokens").alias("_tokens")))
     sizes = {r["_source"]: r["n"] for r in source_counts(slices, F.sum("_tokens").alias("n"))}

@@ -57,6 +57,17 @@ def test_shares_are_those_of_exact_token_counts(spark, data_root):
     assert found["a"] > 0.3 and found["b"] == 0.2 and found["c"] == 0
 
 
+def test_tokens_of_every_document_are_counted(spark):
+    # Made up: a few texts hold most of the tokens, and not in proportion to their bytes.
+    texts = "case when id % 700 = 0 then repeat('a ', 3000) else concat('extraordinarily ', id) end"
+    documents = spark.range(4200).selectExpr("id doc_id", f"{texts} text", "if(id % 5 = 0, 'small', 'big') source")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = with_token_counts(documents, path)
+    mixed = mixing.mix_sources(documents, target_entropy=0.98)
+    exact = mixing.mix_sources(counted, target_entropy=0.98, tokens="n_tokens").drop("n_tokens")
+    assert mixed.exceptAll(exact).isEmpty() and exact.exceptAll(mixed).isEmpty()
+
+
 def test_columns_with_clashing_names_come_through(spark):
     names = ["_id", "_hash", "_cut", "_whole", "_mixed", "_row", "_source", "_draw"]
     rows = [(k, f"text {k}", "ab"[k % 2], *range(k, k + len(names))) for k in range(20)]
