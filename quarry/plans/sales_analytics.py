@@ -25,7 +25,7 @@ from quarry.functions import (
     to_date_lit,
 )
 from quarry.functions.keys import date_id_key, key_id
-from quarry.operators.dedupe import distinct_by_key, distinct_rows_by
+from quarry.operators.dedupe import distinct_by_key, distinct_rows_by, parted_by
 from quarry.operators.joins import completed_lines, completed_orders, frequent_keys, join_spread
 from quarry.plans.sales import REPORT_DATE, _product_line_totals
 from quarry.sources.tables import read_table
@@ -38,8 +38,8 @@ def _lines_by_order(order_items: DataFrame, *columns: str) -> DataFrame:
     order_item_id) after one shuffle on ``order_id`` serves both the
     de-duplication and any later aggregation or join on the order.
     """
-    return (order_items.select("order_item_id", "order_id", *columns)
-            .repartition("order_id").dropDuplicates(["order_id", "order_item_id"]))
+    lines = order_items.select("order_item_id", "order_id", *columns)
+    return parted_by(lines, "order_id").dropDuplicates(["order_id", "order_item_id"])
 
 
 def new_vs_returning_revenue(orders: DataFrame) -> DataFrame:
