@@ -208,7 +208,8 @@ def product_pairs(orders: DataFrame, order_items: DataFrame, min_orders: int = 2
     contains = lines.select("order_id", "product_id").dropDuplicates(["order_id", "product_id"])
     counts = contains.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     frequent = counts.filter(F.col("orders") >= min_orders).select("product_id")
-    kept = join_spread(contains, frequent, "product_id", "order_id", frequent_keys(order_items, "product_id"))
+    kept = parted_by(join_spread(contains, frequent, "product_id", "order_id", frequent_keys(order_items, "product_id")),
+                     "order_id")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
