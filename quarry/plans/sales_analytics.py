@@ -84,7 +84,7 @@ def monthly_category_revenue(orders: DataFrame, order_items: DataFrame, products
     lines = completed_lines(order_items, orders, order_columns=("order_date",))
     joined = join_spread(lines, distinct_by_key(products, "product_id", ["category"]), "product_id", "order_id",
                          frequent_keys(order_items, "product_id"))
-    per_order = joined.groupBy(month_key("order_date").alias("month"), "category", "order_id").agg(
+    per_order = parted_by(joined, "order_id").groupBy(month_key("order_date").alias("month"), "category", "order_id").agg(
         F.sum("quantity").alias("_u"), F.sum(F.col("quantity") * F.col("unit_price")).alias("_r"))
     out = per_order.groupBy("month", "category").agg(
         F.count(F.lit(1)).alias("order_count"),
