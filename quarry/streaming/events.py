@@ -74,9 +74,10 @@ def signups_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
         judged = _around(arrived, WEEK_DAYS, 0)
         near = _read_days(spark, log, stored & _around(arrived, WEEK_DAYS, WEEK_DAYS)) if arrived else rows.where("false")
         users = near.where(F.col("batch_id") == batch_id).select("user_id").distinct()
-        signups = near.where((F.col("event_type") == "signup") & F.col("day").isin(sorted(judged))).join(
-            users, "user_id", "left_semi").select("user_id", F.col("ts").alias("signed_up_at")).distinct()
-        write_changes(judge_signups(signups, near), f"{root}/signups", _SIGNUP, batch_id)
+        own = near.join(users, "user_id", "left_semi")
+        signups = own.where((F.col("event_type") == "signup") & F.col("day").isin(sorted(judged))).select(
+            "user_id", F.col("ts").alias("signed_up_at")).distinct()
+        write_changes(judge_signups(signups, own), f"{root}/signups", _SIGNUP, batch_id)
         # The clock moves on last: until then, readers see the state before this batch or less than is due.
         latest = _read_days(spark, log, {max(stored)}).agg(F.max("ts")).first()[0] if stored else None
         clock = spark.range(1).select("id", F.lit(latest).cast("timestamp_ntz").alias("latest"))
@@ -89,18 +90,34 @@ def signups_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
 def judge_signups(signups: DataFrame, events: DataFrame) -> DataFrame:
     """Whether each signup's user made a purchase in the week after it, and their distinct events in that week.
 
-    The week leaves out the signup's own moment and includes its end. Users and days are matched together, so one busy
-    user's events are spread by day. ``events`` need a ``day`` column with the date of ``ts``.
+    The week leaves out the signup's own moment and includes its end. An event id that comes again within a week is still
+    going on. So the distinct events of a week are those begun by its end, less those over by its start, and no signup has
+    to meet each of its user's events. Counts run within a user's day and are added up over the days, which spreads a
+    busy user.
     """
-    week_end = F.col("signed_up_at") + F.expr(f"interval {WEEK_DAYS * 24} hours")
-    by_day = signups.withColumn("week_end", week_end).withColumn(
-        "day", F.explode(F.sequence(F.to_date("signed_up_at"), F.to_date("week_end"))))
-    own = events.select("user_id", "day", "ts", "event_id", "event_type")
-    in_week = (F.col("ts") > F.col("signed_up_at")) & (F.col("ts") <= F.col("week_end"))
-    met = by_day.join(own, ["user_id", "day"], "left").withColumn("in_week", F.coalesce(in_week, F.lit(False)))
-    return met.groupBy(*_SIGNUP).agg(
-        F.coalesce(F.max(F.col("in_week") & (F.col("event_type") == "purchase")), F.lit(False)).alias("purchased"),
-        F.count_distinct(F.when(F.col("in_week"), F.col("event_id"))).alias("other_events"))
+    week = F.expr(f"interval {WEEK_DAYS * 24} hours")
+    same_id = Window.partitionBy("user_id", "event_id").orderBy("ts")
+    before, after = F.lag("ts").over(same_id), F.lead("ts").over(same_id)
+    begins = before.isNull() | (F.col("ts") > before + week)
+    ends = after.isNull() | (after > F.col("ts") + week)
+    known = F.col("event_id").isNotNull()
+    moments = events.select("user_id", "ts", (known & begins).cast("int").alias("begun"),
+                            (known & ends).cast("int").alias("over"),
+                            F.col("event_type").eqNullSafe("purchase").cast("int").alias("bought"))
+    bounds = signups.select(*_SIGNUP, F.explode(F.array("signed_up_at", F.col("signed_up_at") + week)).alias("ts"))
+    rows = moments.unionByName(bounds, allowMissingColumns=True).withColumn("day", F.to_date("ts"))
+
+    counts = ("begun", "over", "bought")
+    in_day = Window.partitionBy("user_id", "day").orderBy("ts")
+    earlier_days = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    today = rows.select(*_SIGNUP, "day", "ts", *[F.coalesce(F.sum(c).over(in_day), F.lit(0)).alias(c) for c in counts])
+    days = rows.groupBy("user_id", "day").agg(*[F.sum(c).alias(c) for c in counts]).select(
+        "user_id", "day", *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"{c}_earlier") for c in counts])
+    begun, over, bought = (F.col(c) + F.col(f"{c}_earlier") for c in counts)
+    at_end = F.col("ts") > F.col("signed_up_at")
+    return today.where("signed_up_at is not null").join(days, ["user_id", "day"]).groupBy(*_SIGNUP).agg(
+        (F.sum(F.when(at_end, bought).otherwise(-bought)) > 0).alias("purchased"),
+        F.sum(F.when(at_end, begun).otherwise(-over)).alias("other_events"))
 
 
 def signups_without_purchase(spark: SparkSession, root: str) -> DataFrame:

@@ -46,3 +46,25 @@ def test_signups_are_judged_when_their_week_is_over(spark):
     assert arrive("c", [(10, 9, _at(1, week), "view")]) == [(1, _at(0), 1), (3, _at(1), 0)]  # a purchase at its own time isn't after it
     assert arrive("d", [(11, 1, _at(5), "purchase"), (12, 3, _at(9, 2), "view"), (13, 4, _at(-5), "signup")]) == [
         (3, _at(1), 1), (4, _at(-5), 0)]  # a late purchase takes a report back
+
+
+def test_a_busy_week_is_counted_without_pairing_its_events(spark):
+    # Made up: a user signs up every 5 seconds for six days, which makes five billion pairs of a signup and a later event.
+    log = spark.range(100_000).selectExpr("1L user_id", "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id * 5) ts",
+                                          "id event_id", "'signup' event_type")
+    judged = events.judge_signups(log.selectExpr("user_id", "ts signed_up_at"), log)
+    wrong = judged.join(log, judged.signed_up_at == log.ts).where("purchased or other_events <> 99999 - event_id")
+    assert judged.count() == 100_000 and wrong.isEmpty()
+
+
+def test_event_ids_that_come_again_count_once_a_week(spark):
+    rows = [(k % 3, 1 + k % 2, _at(k * k * 7 % 40_000), "signup" if k % 4 else "purchase" if k % 40 == 0 else None) for k in range(120)]
+    rows += [(5, 1, _at(100), "signup"), (5, 1, _at(100, 7), "view"), (5, 1, _at(100, 14), "view"), (5, 1, _at(101, 21), "view")]
+    log = table(spark, "events", [dict(zip(("event_id", "user_id", "ts", "event_type"), r, strict=True)) for r in rows])
+    signups = {(user, ts) for _, user, ts, kind in rows if kind == "signup"}
+    judged = events.judge_signups(spark.createDataFrame(sorted(signups), "user_id long, signed_up_at timestamp_ntz"), log)
+    expected = set()
+    for user, ts in signups:
+        week = [(i, kind) for i, u, at, kind in rows if u == user and ts < at <= ts + dt.timedelta(days=7)]
+        expected.add((user, ts, any(kind == "purchase" for _, kind in week), len({i for i, _ in week})))
+    assert {tuple(r) for r in judged.collect()} == expected
