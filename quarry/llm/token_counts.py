@@ -96,13 +96,13 @@ def count_symbols(words: list[bytes], vocabulary: Vocabulary) -> np.ndarray:
     symbols, last = vocabulary.inner[raw], np.cumsum(lengths) - 1
     symbols[last] = vocabulary.final[raw[last]]
     word = np.arange(len(words))
+    rank = np.empty(len(symbols), np.int64)
+    changed = np.arange(len(symbols))
     while len(word):
-        starts = np.cumsum(lengths) - lengths
-        rank = np.full(len(symbols), _NO_PAIR)
-        pair = symbols[:-1] * vocabulary.size + symbols[1:]
-        at = np.minimum(np.searchsorted(vocabulary.pairs, pair), len(vocabulary.pairs) - 1)
-        rank[:-1] = np.where(vocabulary.pairs[at] == pair, vocabulary.ranks[at], _NO_PAIR)
-        rank[starts + lengths - 1] = _NO_PAIR  # no pair reaches into the next word
+        ends = np.cumsum(lengths)
+        starts = ends - lengths
+        rank[changed] = _ranks(symbols, changed, vocabulary)
+        rank[ends - 1] = _NO_PAIR  # no pair reaches into the next word
         lowest = np.minimum.reduceat(rank, starts)
         open_words = lowest != _NO_PAIR
         hits = np.flatnonzero((rank == np.repeat(lowest, lengths)) & (rank != _NO_PAIR))
@@ -115,10 +115,19 @@ def count_symbols(words: list[bytes], vocabulary: Vocabulary) -> np.ndarray:
         keep[hits + 1] = False
         joined = np.add.reduceat(np.bincount(hits, minlength=len(symbols)), starts)
         counts[word] = lengths - joined
-        symbols, lengths, word = symbols[keep], (lengths - joined)[open_words], word[open_words]
+        moved = (np.cumsum(keep) - 1)[hits]
+        changed = np.concatenate([moved, np.maximum(moved - 1, 0)])  # only pairs with a joined symbol are new
+        symbols, rank, lengths, word = symbols[keep], rank[keep], (lengths - joined)[open_words], word[open_words]
     return counts
 
 
+def _ranks(symbols: np.ndarray, at: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The merge rank of the symbols at the given places, each with the one that follows."""
+    pair = symbols[at] * vocabulary.size + symbols[np.minimum(at + 1, len(symbols) - 1)]
+    found = np.minimum(np.searchsorted(vocabulary.pairs, pair), len(vocabulary.pairs) - 1)
+    return np.where(vocabulary.pairs[found] == pair, vocabulary.ranks[found], _NO_PAIR)
+
+
 def _chunks(text: str, vocabulary: Vocabulary) -> tuple[list[str], int]:
     """The text's parts between white space, normalised, and the number of special tokens written out in it."""
     parts = [text]
@@ -156,10 +165,16 @@ def _learn(chunks: set[str], vocabulary: Vocabulary) -> None:
         return
     split = regex.compile(vocabulary.pattern).findall
     new = list(chunks)
-    words = [split(chunk) for chunk in new]
-    flat = list({w for each in words for w in each})
-    tokens = dict(zip(flat, count_symbols([w.encode() for w in flat], vocabulary).tolist(), strict=True))
-    vocabulary.known.update((chunk, sum(map(tokens.__getitem__, each))) for chunk, each in zip(new, words, strict=True))
+    words = split(" ".join(new))
+    if "".join(words) == "".join(new):
+        last = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) - 1
+        chunk = np.searchsorted(np.cumsum(np.fromiter(map(len, new), np.int64, len(new))), last, side="right")
+    else:  # the pattern leaves characters out, so words don't tell by their lengths where they belong
+        each = [split(text) for text in new]
+        words = list(itertools.chain.from_iterable(each))
+        chunk = np.repeat(np.arange(len(new)), [len(own) for own in each])
+    tokens = count_symbols(list(map(str.encode, words)), vocabulary)
+    vocabulary.known.update(zip(new, np.bincount(chunk, tokens, len(new)).astype(np.int64).tolist(), strict=True))
 
 
 _LOADED: dict[str, Vocabulary] = {}

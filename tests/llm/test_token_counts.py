@@ -1,4 +1,5 @@
 import os
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -42,3 +43,9 @@ def test_repeated_rows_clashing_names_and_no_rows(spark):
     counted = with_token_counts(rows, VOCABULARY, text="body")
     assert sorted(r.n_tokens for r in counted.collect()) == [0, 2, 2]
     assert with_token_counts(rows.limit(0), VOCABULARY, text="body").count() == 0
+
+
+def test_a_pattern_may_leave_characters_out():
+    vocabulary = load_vocabulary(VOCABULARY)
+    letters = replace(vocabulary, pattern="[a-z]+", known={})
+    assert count_tokens(["some1words 22 left-out", "77"], letters) == count_tokens(["some words left out", ""], vocabulary)
