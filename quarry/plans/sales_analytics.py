@@ -496,9 +496,10 @@ def product_launch_cohorts(orders: DataFrame, order_items: DataFrame, months: in
     Shows whether newer products start stronger or weaker than earlier ones.
     Lines of completed orders with a date are summed per (product, calendar
     month) first, so a staple product is one row per month; the first month
-    per product comes from that small table, and the launch window is the
-    first month and the ``months - 1`` after it. Products whose first sale
-    falls in the first months of the history may be older products.
+    per product comes from a window over these rows, which reads the lines only
+    once, and the launch window is the first month and the ``months - 1`` after
+    it. Products whose first sale falls in the first months of the history may
+    be older products.
     """
     lines = completed_lines(order_items, orders, order_columns=("order_date",),
                             line_columns=("product_id", "quantity", "unit_price")).filter(
@@ -508,9 +509,10 @@ def product_launch_cohorts(orders: DataFrame, order_items: DataFrame, months: in
         F.sum("quantity").alias("_units"),
         F.sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"),
     )
-    first = per.groupBy("product_id").agg(F.min("idx").alias("_launch_idx"), F.min("_first_day").alias("_launch_day"))
-    window = per.join(first, "product_id").filter(F.col("idx") < F.col("_launch_idx") + months)
-    per_product = window.groupBy("product_id", month_key("_launch_day").alias("launch_month")).agg(
+    w = Window.partitionBy("product_id")
+    dated = per.withColumns({"_launch_idx": F.min("idx").over(w), "_launch_day": F.min("_first_day").over(w)})
+    launch = dated.filter(F.col("idx") < F.col("_launch_idx") + months)
+    per_product = launch.groupBy("product_id", month_key("_launch_day").alias("launch_month")).agg(
         F.sum("_units").alias("_units"), F.sum("_revenue").alias("_revenue"))
     out = per_product.groupBy("launch_month").agg(
         F.count(F.lit(1)).alias("products_launched"),

@@ -288,3 +288,10 @@ def test_launch_cohorts_count_the_first_three_calendar_months(spark):
     # Product 1's April sale falls after its January-March window; product 3 launches with its first completed sale.
     assert got == [("2024-01", 1, 3, D("30.00"), D("30.00")),
                    ("2024-02", 2, 4, D("10.00"), D("5.00"))]
+
+
+def test_launch_cohorts_join_order_lines_only_once(spark):
+    orders = table(spark, "ec_orders", [{"order_id": 1, "order_date": "2024-01-15", "status": "Completed"}])
+    lines = table(spark, "ec_order_items", [{"order_item_id": 1, "order_id": 1, "product_id": 1, "quantity": 1}])
+    plan = sales_analytics.product_launch_cohorts(orders, lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
